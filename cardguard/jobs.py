@@ -17,7 +17,8 @@ from cardguard.operators import facts as facts_ops
 from cardguard.operators import quality, scd
 from cardguard.operators.graph import linked_groups
 from cardguard.operators.sequences import running_max, with_neighbors
-from cardguard.plans import rules
+from cardguard.plans import literal, rules
+from cardguard.plans.report import ReportRuns
 from cardguard.plans.enrich import enrich
 from cardguard.plans.warehouse import Warehouse
 from cardguard.schemas import ACCOUNTS, CARDS, CLIENTS, DIMENSIONS, TERMINALS
@@ -390,3 +391,57 @@ def orphan_operations(spark, tables_dir):
     misses = F.filter(F.array(level, terminal), lambda x: x.isNotNull())
     return (e.select("trans_id", "trans_date", "card_num", "terminal",
                      F.explode(misses).alias("missing")).distinct())
+
+
+# -- literal (legacy parity) rules ------------------------------------------
+
+def _literal_inputs(wh: Warehouse):
+    hist = {s.entity: wh.history(s) for s in (CARDS, ACCOUNTS, CLIENTS, TERMINALS)}
+    return wh.facts, wh.current(CLIENTS), hist, wh.blacklist_facts
+
+
+def fraud_passport_literal(spark, tables_dir, run_date=RUN_DATE):
+    facts, clients, h, bl = _literal_inputs(warehouse(spark, tables_dir))
+    return literal.passport_literal(facts, clients, h["account"], h["card"], bl, run_date)
+
+
+def fraud_account_literal(spark, tables_dir, run_date=RUN_DATE):
+    facts, clients, h, _ = _literal_inputs(warehouse(spark, tables_dir))
+    return literal.account_literal(facts, clients, h["account"], h["card"], run_date)
+
+
+def fraud_city_literal(spark, tables_dir):
+    facts, _, h, _ = _literal_inputs(warehouse(spark, tables_dir))
+    return literal.city_literal(facts, h["terminal"], h["card"], h["account"], h["client"])
+
+
+def fraud_amount_probe_literal(spark, tables_dir):
+    wh = warehouse(spark, tables_dir)
+    facts, _, h, _ = _literal_inputs(wh)
+    return literal.amount_probe_literal(facts, h["card"], h["account"], h["client"],
+                                        hot=wh.hot_cards)
+
+
+def fraud_report_literal(spark, tables_dir, run_date=RUN_DATE, report_dt=REPORT_DT):
+    wh = warehouse(spark, tables_dir)
+    facts, clients, h, bl = _literal_inputs(wh)
+    return literal.report_literal(facts, clients, h["card"], h["account"], h["client"],
+                                  h["terminal"], bl, run_date, report_dt, hot=wh.hot_cards)
+
+
+# -- accumulated report -----------------------------------------------------
+
+def pending_dates(spark, tables_dir, processed=()) -> list:
+    """Delivery dates to run, in order (one small row per delivery)."""
+    rows = pending_deliveries(spark, tables_dir, processed).orderBy("seq").collect()
+    return [r["delivery_date"] for r in rows]
+
+
+def report_append(spark, tables_dir):
+    wh = warehouse(spark, tables_dir)
+    return ReportRuns(wh).run(pending_dates(spark, tables_dir))
+
+
+def report_append_literal(spark, tables_dir):
+    wh = warehouse(spark, tables_dir)
+    return ReportRuns(wh).run(pending_dates(spark, tables_dir), literal_mode=True)
