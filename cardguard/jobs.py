@@ -18,11 +18,12 @@ from cardguard.operators import quality, scd
 from cardguard.operators.graph import linked_groups
 from cardguard.operators.sequences import running_max, with_neighbors
 from cardguard.plans import literal, rules
+from cardguard.plans.pipeline import DeliveryPipeline
 from cardguard.plans.report import ReportRuns
 from cardguard.plans.enrich import enrich
 from cardguard.plans.warehouse import Warehouse
 from cardguard.schemas import ACCOUNTS, CARDS, CLIENTS, DIMENSIONS, TERMINALS
-from cardguard.session import apply_defaults
+from cardguard.session import apply_defaults, new_work_dir
 from cardguard.sources import deliveries, feeds
 from cardguard.sources.tables import BankTables
 
@@ -445,3 +446,42 @@ def report_append(spark, tables_dir):
 def report_append_literal(spark, tables_dir):
     wh = warehouse(spark, tables_dir)
     return ReportRuns(wh).run(pending_dates(spark, tables_dir), literal_mode=True)
+
+
+# -- the persistent daily pipeline ------------------------------------------
+
+# Warehouses loaded by this process, by (session, tables folder): a second
+# job over the same deliveries finds nothing pending and reuses the load.
+_LOADED: dict = {}
+
+
+def _pipeline(spark, tables_dir, name: str) -> DeliveryPipeline:
+    apply_defaults(spark)
+    return DeliveryPipeline(BankTables(spark, tables_dir), new_work_dir(spark, name))
+
+
+def loaded_warehouse(spark, tables_dir) -> DeliveryPipeline:
+    """The warehouse after processing every pending delivery in date order."""
+    key = (id(spark), tables_dir)
+    p = _LOADED.get(key)
+    if p is None:
+        p = _pipeline(spark, tables_dir, "daily-run")
+    p.run_pending()
+    _LOADED[key] = p
+    return p
+
+
+def daily_delivery_run(spark, tables_dir):
+    """Process every pending delivery and return the report table."""
+    return loaded_warehouse(spark, tables_dir).report_table()
+
+
+def load_metadata(spark, tables_dir):
+    return loaded_warehouse(spark, tables_dir).metadata()
+
+
+def load_warehouse(spark, tables_dir):
+    """Load the next pending delivery and return the warehouse row counts."""
+    p = _pipeline(spark, tables_dir, "load-one")
+    p.run_pending(limit=1)
+    return p.row_counts()

@@ -28,6 +28,12 @@ from cardguard.schemas import ACCOUNTS, CARDS, CLIENTS, REPORT_KEY, TERMINALS
 from cardguard.session import new_work_dir
 
 REPORT_COLUMNS = (*REPORT_KEY, "report_dt")
+REPORT_SCHEMA = ("event_dt timestamp_ntz, passport string, fio string, phone string, "
+                 "event_type string, report_dt timestamp_ntz, report_day date")
+
+
+def read_report(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(REPORT_SCHEMA).parquet(path).select(*REPORT_COLUMNS)
 
 
 def report_time(delivery_date: dt.date) -> dt.datetime:
@@ -46,7 +52,7 @@ def append_report(spark: SparkSession, path: str, batch: DataFrame, exists: bool
     are appended again on every run.
     """
     if exists:
-        stored = spark.read.parquet(path)
+        stored = read_report(spark, path)
         if literal_check:
             keys = ("event_dt", "passport", "fio", "phone")
             s = stored.select(*[F.col(k).alias(f"_s_{k}") for k in keys]).distinct()
@@ -116,4 +122,4 @@ class ReportRuns:
             return self.spark.createDataFrame(
                 [], "event_dt timestamp_ntz, passport string, fio string, phone string, "
                     "event_type string, report_dt timestamp_ntz")
-        return self.spark.read.parquet(path).select(*REPORT_COLUMNS)
+        return read_report(self.spark, path)
