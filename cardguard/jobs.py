@@ -485,3 +485,26 @@ def load_warehouse(spark, tables_dir):
     p = _pipeline(spark, tables_dir, "load-one")
     p.run_pending(limit=1)
     return p.row_counts()
+
+
+# -- learned risk score -----------------------------------------------------
+
+def fraud_classifier(spark, tables_dir, train_share: float = 0.75):
+    """Risk scores for every operation from a model trained on earlier findings.
+
+    The cut-off day puts about ``train_share`` of the operations in training;
+    later days are held out, and ``holdout_auc`` reports the model on them.
+    """
+    from cardguard.plans import classifier
+
+    wh = warehouse(spark, tables_dir)
+    enriched = enriched_operations(wh)
+    hits = rules.all_hits(enriched, wh.blacklist_current, hot=wh.hot_cards)
+    data = classifier.labelled(classifier.features(enriched, wh.blacklist_current,
+                                                   wh.hot_cards), hits)
+    epoch = dt.date(1970, 1, 1)
+    day_no = F.datediff(F.to_date("trans_date"), F.lit(epoch))
+    cut = wh.facts.agg(F.percentile_approx(day_no, train_share, 1000)).first()[0]
+    cutoff = epoch + dt.timedelta(days=int(cut) + 1)
+    scores, auc = classifier.train_and_score(data, cutoff)
+    return scores.withColumn("holdout_auc", F.lit(float(auc)))
