@@ -19,8 +19,8 @@ def staged_cards(spark, rows):
 
 
 def history_rows(h):
-    return sorted((r.card_num, r.account_num, r.deleted_flg, r.effective_from, r.effective_to)
-                  for r in h.collect())
+    return sorted(((r.card_num, r.account_num, r.deleted_flg, r.effective_from, r.effective_to)
+                   for r in h.collect()), key=str)
 
 
 def test_change_delete_return_and_null(spark):
@@ -43,7 +43,7 @@ def test_change_delete_return_and_null(spark):
         ("3333", "A3", 0, first, t(D[2]) - sec),
         ("3333", None, 0, t(D[2]), t(D[4]) - sec),
         ("3333", "A3", 0, t(D[4]), OPEN_END),
-    ])
+    ], key=str)
     assert quality.history_problems(h, CARDS).count() == 0
 
 
