@@ -23,7 +23,7 @@ from cardguard.plans.report import ReportRuns
 from cardguard.plans.enrich import enrich
 from cardguard.plans.warehouse import Warehouse
 from cardguard.schemas import ACCOUNTS, CARDS, CLIENTS, DIMENSIONS, TERMINALS
-from cardguard.session import apply_defaults, new_work_dir
+from cardguard.session import apply_defaults, ensure_checkpoint_dir, new_work_dir
 from cardguard.sources import deliveries, feeds
 from cardguard.sources.tables import BankTables
 
@@ -208,8 +208,19 @@ def fraud_amount_probe(spark, tables_dir):
     return rules.amount_probe_hits(enriched_operations(wh), hot=wh.hot_cards)
 
 
+def shared_enriched(wh: Warehouse, state_date=None) -> DataFrame:
+    """Enriched operations computed once for several consumers.
+
+    The four rules each read the enriched operations; a reliable checkpoint
+    (under the session's checkpoint directory) cuts the lineage so the joins
+    run once instead of once per rule.
+    """
+    ensure_checkpoint_dir(wh.spark)
+    return enriched_operations(wh, state_date).checkpoint()
+
+
 def fraud_report_hits(wh: Warehouse) -> DataFrame:
-    return rules.all_hits(enriched_operations(wh), wh.blacklist_current, hot=wh.hot_cards)
+    return rules.all_hits(shared_enriched(wh), wh.blacklist_current, hot=wh.hot_cards)
 
 
 def fraud_report(spark, tables_dir, report_dt=REPORT_DT):
@@ -498,7 +509,7 @@ def fraud_classifier(spark, tables_dir, train_share: float = 0.75):
     from cardguard.plans import classifier
 
     wh = warehouse(spark, tables_dir)
-    enriched = enriched_operations(wh)
+    enriched = shared_enriched(wh)
     hits = rules.all_hits(enriched, wh.blacklist_current, hot=wh.hot_cards)
     data = classifier.labelled(classifier.features(enriched, wh.blacklist_current,
                                                    wh.hot_cards), hits)

@@ -38,6 +38,7 @@ from cardguard.plans.report import append_report, report_time
 from cardguard.schemas import (ACCOUNTS, CARDS, CLIENTS, DIMENSIONS, METADATA_START,
                                OPERATION_COLUMNS, PERSISTENT_TABLES, TERMINALS, DimensionSpec)
 from cardguard.sources import deliveries, feeds
+from cardguard.session import ensure_checkpoint_dir
 from cardguard.sources.tables import BankTables
 
 
@@ -200,7 +201,8 @@ class DeliveryPipeline:
         facts = self.read("DWH_FACT_TRANSACTIONS").drop("trans_day")
         hist = [self.spark.read.parquet(self.delivery_path(s.history_table, d))
                 for s in (CARDS, ACCOUNTS, CLIENTS, TERMINALS)]
-        enriched = enrich(facts, *hist)
+        ensure_checkpoint_dir(self.spark)
+        enriched = enrich(facts, *hist).checkpoint()
         blacklist = facts_ops.blacklist_current(self.read("DWH_FACT_PASSPORT_BLACKLIST"))
         hot = find_hot_keys(facts.select("card_num"), "card_num", self.hot_key_rows)
         batch = rules.report_rows(rules.all_hits(enriched, blacklist, hot=hot), report_time(d))

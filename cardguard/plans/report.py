@@ -25,7 +25,7 @@ from cardguard.plans import literal, rules
 from cardguard.plans.enrich import enrich
 from cardguard.plans.warehouse import Warehouse
 from cardguard.schemas import ACCOUNTS, CARDS, CLIENTS, REPORT_KEY, TERMINALS
-from cardguard.session import new_work_dir
+from cardguard.session import ensure_checkpoint_dir, new_work_dir
 
 REPORT_COLUMNS = (*REPORT_KEY, "report_dt")
 REPORT_SCHEMA = ("event_dt timestamp_ntz, passport string, fio string, phone string, "
@@ -74,6 +74,7 @@ class ReportRuns:
         self.wh = wh
         self.spark = wh.spark
         self.root = root or new_work_dir(self.spark, "report-runs")
+        ensure_checkpoint_dir(self.spark)
         self._materialize()
 
     def _write(self, df: DataFrame, name: str) -> DataFrame:
@@ -98,7 +99,8 @@ class ReportRuns:
     def documented_batch(self, d: dt.date) -> DataFrame:
         facts, blacklist = self.state(d)
         h = self.hist
-        enriched = enrich(facts, h["card"], h["account"], h["client"], h["terminal"], state_date=d)
+        enriched = enrich(facts, h["card"], h["account"], h["client"], h["terminal"],
+                          state_date=d).checkpoint()
         hits = rules.all_hits(enriched, facts_ops.blacklist_current(blacklist), hot=self.wh.hot_cards)
         return rules.report_rows(hits, report_time(d))
 
