@@ -1,4 +1,7 @@
-"""SCD1 and SCD2 loaders: hand-made snapshot sequences and the two build paths."""
+"""SCD1 and SCD2 loaders: hand-made snapshot sequences and the two build paths.
+
+The card and account numbers in the hand-made snapshots are made up for the tests.
+"""
 
 import datetime as dt
 
