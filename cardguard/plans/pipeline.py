@@ -34,6 +34,7 @@ from cardguard.operators import quality, scd
 from cardguard.operators.sequences import DEFAULT_HOT_KEY_ROWS, find_hot_keys
 from cardguard.plans import rules
 from cardguard.plans.enrich import enrich
+from cardguard.plans.incremental import affected_cards
 from cardguard.plans.report import append_report, report_time
 from cardguard.schemas import (ACCOUNTS, CARDS, CLIENTS, DIMENSIONS, METADATA_START,
                                OPERATION_COLUMNS, PERSISTENT_TABLES, TERMINALS, DimensionSpec)
@@ -198,13 +199,24 @@ class DeliveryPipeline:
          .write.mode("append").parquet(self.path("DWH_FACT_PASSPORT_BLACKLIST")))
 
     def report(self, d: dt.date) -> None:
+        """Append run ``d``'s new findings.
+
+        After the first run only cards whose rows may have changed since the
+        previous run are re-evaluated; the rest are already in the report.
+        """
         facts = self.read("DWH_FACT_TRANSACTIONS").drop("trans_day")
-        hist = [self.spark.read.parquet(self.delivery_path(s.history_table, d))
-                for s in (CARDS, ACCOUNTS, CLIENTS, TERMINALS)]
-        ensure_checkpoint_dir(self.spark)
-        enriched = enrich(facts, *hist).checkpoint()
-        blacklist = facts_ops.blacklist_current(self.read("DWH_FACT_PASSPORT_BLACKLIST"))
+        hist = {s.entity: self.spark.read.parquet(self.delivery_path(s.history_table, d))
+                for s in (CARDS, ACCOUNTS, CLIENTS, TERMINALS)}
+        listings = self.read("DWH_FACT_PASSPORT_BLACKLIST")
         hot = find_hot_keys(facts.select("card_num"), "card_num", self.hot_key_rows)
+        earlier = [x for x in self.processed_dates() if x < d]
+        if earlier:
+            changed = affected_cards(facts, hist, listings, earlier[-1], d)
+            facts = facts.join(changed, "card_num", "left_semi")
+        ensure_checkpoint_dir(self.spark)
+        enriched = enrich(facts, hist["card"], hist["account"], hist["client"],
+                          hist["terminal"]).checkpoint()
+        blacklist = facts_ops.blacklist_current(listings)
         batch = rules.report_rows(rules.all_hits(enriched, blacklist, hot=hot), report_time(d))
         path = self.path("REP_FRAUD")
         append_report(self.spark, path, batch, _exists(self.spark, path))

@@ -23,6 +23,7 @@ from cardguard.operators import scd
 from cardguard.operators.facts import new_rows
 from cardguard.plans import literal, rules
 from cardguard.plans.enrich import enrich
+from cardguard.plans.incremental import affected_cards
 from cardguard.plans.warehouse import Warehouse
 from cardguard.schemas import ACCOUNTS, CARDS, CLIENTS, REPORT_KEY, TERMINALS
 from cardguard.session import ensure_checkpoint_dir, new_work_dir
@@ -96,9 +97,13 @@ class ReportRuns:
         blacklist = self.blacklist.filter(F.col("first_delivery") <= day)
         return facts, blacklist
 
-    def documented_batch(self, d: dt.date) -> DataFrame:
+    def documented_batch(self, d: dt.date, prev: dt.date | None = None) -> DataFrame:
+        """Run ``d``'s rows; with ``prev`` only the cards changed since run ``prev``."""
         facts, blacklist = self.state(d)
         h = self.hist
+        if prev is not None:
+            changed = affected_cards(self.facts, h, self.blacklist, prev, d)
+            facts = facts.join(changed, "card_num", "left_semi")
         enriched = enrich(facts, h["card"], h["account"], h["client"], h["terminal"],
                           state_date=d).checkpoint()
         hits = rules.all_hits(enriched, facts_ops.blacklist_current(blacklist), hot=self.wh.hot_cards)
@@ -113,13 +118,24 @@ class ReportRuns:
                                       h["terminal"], blacklist, d, report_time(d),
                                       hot=self.wh.hot_cards)
 
-    def run(self, dates, literal_mode: bool = False) -> DataFrame:
+    def run(self, dates, literal_mode: bool = False, incremental: bool = True) -> DataFrame:
+        """Run every date in order, appending to one report table.
+
+        Documented runs after the first re-evaluate only the cards whose rows
+        may have changed (see :mod:`cardguard.plans.incremental`); literal runs
+        compare with the run date, so every run rescans everything.
+        """
         path = f"{self.root}/{'report_literal' if literal_mode else 'report'}"
         exists = False
+        prev = None
         for d in dates:
-            batch = self.literal_batch(d) if literal_mode else self.documented_batch(d)
+            if literal_mode:
+                batch = self.literal_batch(d)
+            else:
+                batch = self.documented_batch(d, prev if incremental else None)
             append_report(self.spark, path, batch, exists, literal_check=literal_mode)
             exists = True
+            prev = d
         if not exists:
             return self.spark.createDataFrame(
                 [], "event_dt timestamp_ntz, passport string, fio string, phone string, "

@@ -21,7 +21,7 @@ def rows(df):
 def test_pipeline_equals_replay_and_reruns_are_idempotent(spark, small):
     dates = jobs.pending_dates(spark, small)
     assert dates and dates == sorted(dates)
-    replay = ReportRuns(Warehouse(BankTables(spark, small))).run(dates)
+    replay = ReportRuns(Warehouse(BankTables(spark, small))).run(dates, incremental=False)
     p = DeliveryPipeline(BankTables(spark, small), new_work_dir(spark, "test-pipeline"))
     p.run_pending(limit=3)
     p.run_delivery(dates[2])          # a repeated run of the last delivery adds nothing
@@ -45,3 +45,11 @@ def test_literal_report_repeats_null_rows(spark, small):
     counts = null_rows.groupBy("event_dt", "passport", "fio", "phone", "event_type").count()
     if null_rows.count():
         assert counts.agg(F.max("count")).first()[0] > 1
+
+
+def test_incremental_runs_equal_full_runs(spark, medium):
+    dates = jobs.pending_dates(spark, medium)
+    runs = ReportRuns(Warehouse(BankTables(spark, medium)))
+    full = rows(runs.run(dates, incremental=False))
+    again = ReportRuns(Warehouse(BankTables(spark, medium)))
+    assert rows(again.run(dates, incremental=True)) == full
