@@ -14,6 +14,7 @@ a run costs one scan of the facts plus the rule windows.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from cardguard.operators.facts import new_rows
 from cardguard.plans import literal, rules
 from cardguard.plans.enrich import enrich
 from cardguard.plans.incremental import affected_cards
+from cardguard.operators.sequences import find_hot_keys
 from cardguard.plans.warehouse import Warehouse
 from cardguard.schemas import ACCOUNTS, CARDS, CLIENTS, REPORT_KEY, TERMINALS
 from cardguard.session import ensure_checkpoint_dir, new_work_dir
@@ -84,12 +86,19 @@ class ReportRuns:
         return self.spark.read.parquet(path)
 
     def _materialize(self) -> None:
+        """Write the warehouse tables once; the independent jobs run side by side."""
         wh = self.wh
-        self.facts = self._write(wh.facts, "facts")
-        self.blacklist = self._write(wh.blacklist_facts, "blacklist")
-        self.hist = {s.entity: self._write(wh.history(s), f"hist_{s.entity}")
-                     for s in (CARDS, ACCOUNTS, CLIENTS, TERMINALS)}
-        self.client_snapshots = self._write(wh.snapshots(CLIENTS), "client_snapshots")
+        tables = {"facts": wh.facts, "blacklist": wh.blacklist_facts,
+                  "client_snapshots": wh.snapshots(CLIENTS),
+                  **{f"hist_{s.entity}": wh.history(s) for s in (CARDS, ACCOUNTS, CLIENTS, TERMINALS)}}
+        with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+            done = {name: pool.submit(self._write, df, name) for name, df in tables.items()}
+            written = {name: f.result() for name, f in done.items()}
+        self.facts = written["facts"]
+        self.blacklist = written["blacklist"]
+        self.client_snapshots = written["client_snapshots"]
+        self.hist = {s.entity: written[f"hist_{s.entity}"] for s in (CARDS, ACCOUNTS, CLIENTS, TERMINALS)}
+        self.hot = find_hot_keys(self.facts.select("card_num"), "card_num", wh.hot_key_rows)
 
     def state(self, d: dt.date):
         day = F.lit(d).cast("date")
@@ -106,7 +115,7 @@ class ReportRuns:
             facts = facts.join(changed, "card_num", "left_semi")
         enriched = enrich(facts, h["card"], h["account"], h["client"], h["terminal"],
                           state_date=d).checkpoint()
-        hits = rules.all_hits(enriched, facts_ops.blacklist_current(blacklist), hot=self.wh.hot_cards)
+        hits = rules.all_hits(enriched, facts_ops.blacklist_current(blacklist), hot=self.hot)
         return rules.report_rows(hits, report_time(d))
 
     def literal_batch(self, d: dt.date) -> DataFrame:
@@ -116,7 +125,7 @@ class ReportRuns:
         clients_scd1 = scd.scd1_current(staged, CLIENTS)
         return literal.report_literal(facts, clients_scd1, h["card"], h["account"], h["client"],
                                       h["terminal"], blacklist, d, report_time(d),
-                                      hot=self.wh.hot_cards)
+                                      hot=self.hot)
 
     def run(self, dates, literal_mode: bool = False, incremental: bool = True) -> DataFrame:
         """Run every date in order, appending to one report table.
