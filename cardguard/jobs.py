@@ -407,9 +407,19 @@ def orphan_operations(spark, tables_dir):
 
 # -- literal (legacy parity) rules ------------------------------------------
 
-def _literal_inputs(wh: Warehouse):
+def _literal_inputs(wh: Warehouse, shared: bool = False):
+    """Facts, SCD1 clients, histories and listings for the literal rules.
+
+    With ``shared`` the facts and histories, each read by several rules, are
+    checkpointed once so they are not rebuilt from the snapshots per rule.
+    """
     hist = {s.entity: wh.history(s) for s in (CARDS, ACCOUNTS, CLIENTS, TERMINALS)}
-    return wh.facts, wh.current(CLIENTS), hist, wh.blacklist_facts
+    facts = wh.facts
+    if shared:
+        ensure_checkpoint_dir(wh.spark)
+        hist = {k: v.checkpoint() for k, v in hist.items()}
+        facts = facts.checkpoint()
+    return facts, wh.current(CLIENTS), hist, wh.blacklist_facts
 
 
 def fraud_passport_literal(spark, tables_dir, run_date=RUN_DATE):
@@ -436,7 +446,7 @@ def fraud_amount_probe_literal(spark, tables_dir):
 
 def fraud_report_literal(spark, tables_dir, run_date=RUN_DATE, report_dt=REPORT_DT):
     wh = warehouse(spark, tables_dir)
-    facts, clients, h, bl = _literal_inputs(wh)
+    facts, clients, h, bl = _literal_inputs(wh, shared=True)
     return literal.report_literal(facts, clients, h["card"], h["account"], h["client"],
                                   h["terminal"], bl, run_date, report_dt, hot=wh.hot_cards)
 
@@ -491,6 +501,11 @@ def load_metadata(spark, tables_dir):
     return loaded_warehouse(spark, tables_dir).metadata()
 
 
+def table_row_counts(spark, tables_dir):
+    """Rows per warehouse table after every pending delivery is loaded."""
+    return loaded_warehouse(spark, tables_dir).row_counts()
+
+
 def load_warehouse(spark, tables_dir):
     """Load the next pending delivery and return the warehouse row counts."""
     p = _pipeline(spark, tables_dir, "load-one")

@@ -20,7 +20,7 @@ from cardguard.operators import scd
 from cardguard.operators.sequences import DEFAULT_HOT_KEY_ROWS, HotKeys, find_hot_keys
 from cardguard.schemas import ACCOUNTS, CARDS, CLIENTS, TERMINALS, DimensionSpec
 from cardguard.sources import feeds
-from cardguard.sources.tables import BankTables
+from cardguard.sources.tables import BankTables, spread
 
 
 class Warehouse:
@@ -64,7 +64,8 @@ class Warehouse:
         Lines are not de-duplicated first: the aggregation over the seven
         operation columns collapses copies anyway, saving a shuffle.
         """
-        valid = feeds.valid_transactions(feeds.parse_transaction_lines(self.tables.txn_feed))
+        lines = spread(self.tables.txn_feed)
+        valid = feeds.valid_transactions(feeds.parse_transaction_lines(lines))
         return facts_ops.operations_table(valid)
 
     @cached_property

@@ -47,3 +47,18 @@ class BankTables:
     @property
     def client_snapshots(self) -> DataFrame:
         return self.table("client_snapshots")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a small input over every core before CPU-heavy per-row work.
+
+    A table stored in few row groups scans into few partitions, so parsing it
+    would run on a handful of cores.  When the scan has fewer partitions than
+    the cluster's default parallelism it is repartitioned round-robin; a large
+    input already has more splits than cores and is returned unchanged, so no
+    shuffle is added at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
