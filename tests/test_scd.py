@@ -115,3 +115,16 @@ def test_terminals_first_version_starts_1900(spark, small):
     assert quality.history_problems(h, TERMINALS).count() == 0
     assert quality.history_problems(Warehouse(BankTables(spark, small)).history(CLIENTS),
                                     CLIENTS).count() == 0
+
+
+def test_plain_comparison_misses_a_change_from_null(spark):
+    rows = [(D[0], "1", None, None, None), (D[1], "1", "A", None, None)]
+    staged = staged_cards(spark, rows)
+    h = scd.empty_history(spark, CARDS, staged.schema)
+    for d in D[:2]:
+        day = staged.filter(F.col("snapshot_date") == d)
+        safe = scd.scd2_apply(h, day, CARDS, d)
+        plain = scd.scd2_apply(h, day, CARDS, d, null_safe=False)
+        h = spark.createDataFrame(safe.collect(), safe.schema)
+    assert safe.count() == 2          # NULL -> 'A' opens a new version
+    assert plain.count() == 1         # '<>' never sees it
