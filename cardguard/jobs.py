@@ -19,7 +19,7 @@ from cardguard.operators.graph import linked_groups
 from cardguard.operators.sequences import running_max, with_neighbors
 from cardguard.plans import literal, rules
 from cardguard.plans.pipeline import DeliveryPipeline
-from cardguard.plans.report import ReportRuns
+from cardguard.plans.report import ReportRuns, report_diff
 from cardguard.plans.enrich import enrich
 from cardguard.plans.warehouse import Warehouse
 from cardguard.schemas import ACCOUNTS, CARDS, CLIENTS, DIMENSIONS, TERMINALS
@@ -392,6 +392,24 @@ def approx_top_terminals(spark, tables_dir, min_share: float = 0.01):
                     (F.col("_n") / F.lit(float(total) if total else 1.0)).alias("share_est")))
 
 
+def hot_card_monitor(spark, tables_dir, min_share: float = 0.01):
+    """Cards whose operations on a day reach ``min_share`` of all that day's operations.
+
+    Corporate cards used bank-wide show up here, and so does any card whose
+    sequence the rules will split into time buckets.  Counts per card and
+    day are combined map-side, so a hot card adds one row per task to the
+    shuffle; the day totals hold one row per calendar day and are broadcast.
+    """
+    f = warehouse(spark, tables_dir).facts
+    per_card = (f.groupBy(F.to_date("trans_date").alias("event_day"), "card_num")
+                .agg(F.count(F.lit(1)).alias("n_ops")))
+    per_day = per_card.groupBy("event_day").agg(F.sum("n_ops").alias("day_ops"))
+    share = F.col("n_ops") / F.col("day_ops")
+    return (per_card.join(F.broadcast(per_day), "event_day")
+            .filter(share >= F.lit(min_share))
+            .select("event_day", "card_num", "n_ops", "day_ops", share.alias("share")))
+
+
 def orphan_operations(spark, tables_dir):
     wh = warehouse(spark, tables_dir)
     e = enrich(wh.facts, *(wh.history(s) for s in (CARDS, ACCOUNTS, CLIENTS, TERMINALS)),
@@ -451,6 +469,18 @@ def fraud_report_literal(spark, tables_dir, run_date=RUN_DATE, report_dt=REPORT_
                                   h["terminal"], bl, run_date, report_dt, hot=wh.hot_cards)
 
 
+def fraud_report_diff(spark, tables_dir, run_date=RUN_DATE, report_dt=REPORT_DT):
+    """Findings of one run that the documented and the legacy rules disagree on.
+
+    ``found_by`` names the only report that holds the finding: ``documented``
+    for a finding the legacy job misses (for instance a change from NULL it
+    cannot see), ``literal`` for one only the legacy job makes.  This is the
+    list to review before the legacy report is retired.
+    """
+    return report_diff(fraud_report(spark, tables_dir, report_dt),
+                       fraud_report_literal(spark, tables_dir, run_date, report_dt))
+
+
 # -- accumulated report -----------------------------------------------------
 
 def pending_dates(spark, tables_dir, processed=()) -> list:

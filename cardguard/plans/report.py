@@ -70,6 +70,21 @@ def append_report(spark: SparkSession, path: str, batch: DataFrame, exists: bool
      .write.mode("append").partitionBy("report_day").parquet(path))
 
 
+def report_diff(documented: DataFrame, legacy: DataFrame) -> DataFrame:
+    """Findings that only one of two report batches holds, with the side that holds it.
+
+    Findings compare on all five finding columns with NULL equal to NULL
+    (grouping semantics), and repeats within a side count once.  One
+    aggregation over the union, combined map-side, replaces a full outer
+    join: a finding's rows meet in one group whatever the two sides hold.
+    """
+    tagged = (documented.select(*REPORT_KEY, F.lit(1).alias("_side"))
+              .unionByName(legacy.select(*REPORT_KEY, F.lit(2).alias("_side"))))
+    sides = tagged.groupBy(*REPORT_KEY).agg(F.bit_or("_side").alias("_sides"))
+    found_by = F.when(F.col("_sides") == 1, F.lit("documented")).otherwise(F.lit("literal"))
+    return sides.filter(F.col("_sides") != 3).select(*REPORT_KEY, found_by.alias("found_by"))
+
+
 class ReportRuns:
     """Replays the report runs of every pending delivery over one warehouse."""
 

@@ -56,3 +56,24 @@ def test_incremental_runs_equal_full_runs(spark, medium):
     full = rows(runs.run(dates, incremental=False))
     again = ReportRuns(Warehouse(BankTables(spark, medium)))
     assert rows(again.run(dates, incremental=True)) == full
+
+
+def test_report_diff_keeps_one_sided_findings_with_nulls_equal(spark):
+    from cardguard.plans.report import report_diff
+    # made-up findings for the test
+    ddl = "event_dt timestamp_ntz, passport string, fio string, phone string, event_type string"
+    t = dt.datetime(2024, 3, 1, 10, 0, 0)
+    documented = spark.createDataFrame([
+        (t, "P1", None, "+7", "1"),          # in both, NULL name on both sides
+        (t, "P2", "A B C", None, "3"),       # documented only
+        (t, "P2", "A B C", None, "3"),       # repeated on one side
+    ], ddl)
+    legacy = spark.createDataFrame([
+        (t, "P1", None, "+7", "1"),
+        (t, "P1", None, "+7", "1"),
+        (t, "P2", "A B C", None, "4"),       # same person, other rule: legacy only
+        (t, None, None, None, "2"),          # all NULL but time and type
+    ], ddl)
+    got = sorted((r.passport or "", r.event_type, r.found_by)
+                 for r in report_diff(documented, legacy).collect())
+    assert got == [("", "2", "literal"), ("P2", "3", "documented"), ("P2", "4", "literal")]
