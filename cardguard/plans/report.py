@@ -31,6 +31,8 @@ from cardguard.schemas import ACCOUNTS, CARDS, CLIENTS, REPORT_KEY, TERMINALS
 from cardguard.session import ensure_checkpoint_dir, new_work_dir
 
 REPORT_COLUMNS = (*REPORT_KEY, "report_dt")
+BATCH_SCHEMA = ("event_dt timestamp_ntz, passport string, fio string, phone string, "
+                "event_type string, report_dt timestamp_ntz")
 REPORT_SCHEMA = ("event_dt timestamp_ntz, passport string, fio string, phone string, "
                  "event_type string, report_dt timestamp_ntz, report_day date")
 
@@ -88,10 +90,11 @@ def report_diff(documented: DataFrame, legacy: DataFrame) -> DataFrame:
 class ReportRuns:
     """Replays the report runs of every pending delivery over one warehouse."""
 
-    def __init__(self, wh: Warehouse, root: str | None = None):
+    def __init__(self, wh: Warehouse, root: str | None = None, parallel_runs: int = 4):
         self.wh = wh
         self.spark = wh.spark
         self.root = root or new_work_dir(self.spark, "report-runs")
+        self.parallel_runs = max(1, parallel_runs)
         ensure_checkpoint_dir(self.spark)
         self._materialize()
 
@@ -142,26 +145,46 @@ class ReportRuns:
                                       h["terminal"], blacklist, d, report_time(d),
                                       hot=self.hot)
 
+    def documented_batches(self, dates, incremental: bool = True) -> list:
+        """Every run's documented rows, built side by side and written once each.
+
+        A run's rows depend only on the stored tables as of its date (and, for
+        an incremental run, on which cards changed since the run before), never
+        on what earlier runs appended, so the runs need not wait for each
+        other.  Up to ``parallel_runs`` of them are submitted at once and share
+        the cluster; each result is written under the work folder, and the
+        appends then read these small tables in date order.
+        """
+        dates = list(dates)
+        prevs = [None] + dates[:-1] if incremental else [None] * len(dates)
+
+        def build(i: int) -> DataFrame:
+            path = f"{self.root}/batches/run={i:05d}"
+            self.documented_batch(dates[i], prevs[i]).write.mode("overwrite").parquet(path)
+            return self.spark.read.schema(BATCH_SCHEMA).parquet(path)
+
+        with ThreadPoolExecutor(max_workers=min(self.parallel_runs, max(1, len(dates)))) as pool:
+            return list(pool.map(build, range(len(dates))))
+
     def run(self, dates, literal_mode: bool = False, incremental: bool = True) -> DataFrame:
         """Run every date in order, appending to one report table.
 
         Documented runs after the first re-evaluate only the cards whose rows
-        may have changed (see :mod:`cardguard.plans.incremental`); literal runs
-        compare with the run date, so every run rescans everything.
+        may have changed (see :mod:`cardguard.plans.incremental`); their rows
+        are built side by side and appended one run at a time.  Literal runs
+        compare with the run date, so every run rescans everything, and each
+        run's legacy duplicate check sees the previous runs' appends.
         """
         path = f"{self.root}/{'report_literal' if literal_mode else 'report'}"
+        dates = list(dates)
+        if literal_mode:
+            batches = (self.literal_batch(d) for d in dates)
+        else:
+            batches = iter(self.documented_batches(dates, incremental))
         exists = False
-        prev = None
-        for d in dates:
-            if literal_mode:
-                batch = self.literal_batch(d)
-            else:
-                batch = self.documented_batch(d, prev if incremental else None)
+        for batch in batches:
             append_report(self.spark, path, batch, exists, literal_check=literal_mode)
             exists = True
-            prev = d
         if not exists:
-            return self.spark.createDataFrame(
-                [], "event_dt timestamp_ntz, passport string, fio string, phone string, "
-                    "event_type string, report_dt timestamp_ntz")
+            return self.spark.createDataFrame([], BATCH_SCHEMA)
         return read_report(self.spark, path)
