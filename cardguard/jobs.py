@@ -20,7 +20,7 @@ from cardguard.operators.sequences import running_max, with_neighbors
 from cardguard.plans import literal, rules
 from cardguard.plans.pipeline import DeliveryPipeline
 from cardguard.plans.report import ReportRuns, report_diff
-from cardguard.plans.enrich import enrich
+from cardguard.plans.enrich import enrich, with_terminal_city
 from cardguard.plans.warehouse import Warehouse
 from cardguard.schemas import ACCOUNTS, CARDS, CLIENTS, DIMENSIONS, TERMINALS
 from cardguard.session import apply_defaults, ensure_checkpoint_dir, new_work_dir
@@ -279,7 +279,7 @@ def multi_city_cards(spark, tables_dir):
 
 def card_session_windows(spark, tables_dir, gap: int = 3600):
     wh = warehouse(spark, tables_dir)
-    e = enriched_operations(wh)
+    e = with_terminal_city(wh.facts, wh.history(TERMINALS))
     seq = with_neighbors(e, "card_num", rules.CARD_ORDER, ["trans_date"], lags=1,
                          hot=wh.hot_cards, time_col="trans_date")
     starts = F.col("prev1_trans_date").isNull() | (
@@ -366,7 +366,8 @@ def linked_client_groups(spark, tables_dir):
 # -- approximate monitoring -------------------------------------------------
 
 def approx_cards_per_city_day(spark, tables_dir):
-    e = enriched_operations(warehouse(spark, tables_dir)).filter(
+    wh = warehouse(spark, tables_dir)
+    e = with_terminal_city(wh.facts, wh.history(TERMINALS)).filter(
         F.col("terminal_city").isNotNull())
     return (e.groupBy("terminal_city", F.to_date("trans_date").alias("day"))
             .agg(F.approx_count_distinct("card_num", 0.01).cast("double").alias("n_cards_est")))

@@ -104,3 +104,14 @@ def enrich(facts: DataFrame, cards: DataFrame, accounts: DataFrame, clients: Dat
     if keep_flags:
         cols += ["_card_matched", "_account_matched", "_client_matched", "_terminal_matched"]
     return f.select(*cols)
+
+
+def with_terminal_city(facts: DataFrame, terminals: DataFrame) -> DataFrame:
+    """Operations with the city of their terminal at the operation time.
+
+    For jobs that read only the terminal's city: the same rows and
+    ``terminal_city`` as :func:`enrich`, whose other joins never add or drop
+    an operation, without the card, account and client joins.
+    """
+    return join_as_of(facts, terminals, "terminal", "terminal_id", "trans_date",
+                      {"terminal_city": "terminal_city"})
