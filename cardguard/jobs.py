@@ -8,6 +8,7 @@ below the session's ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -436,8 +437,12 @@ def _literal_inputs(wh: Warehouse, shared: bool = False):
     facts = wh.facts
     if shared:
         ensure_checkpoint_dir(wh.spark)
-        hist = {k: v.checkpoint() for k, v in hist.items()}
-        facts = facts.checkpoint()
+        # the five checkpoints are independent jobs; submit them side by side
+        with ThreadPoolExecutor(max_workers=len(hist) + 1) as pool:
+            done = {k: pool.submit(v.checkpoint) for k, v in hist.items()}
+            facts_done = pool.submit(facts.checkpoint)
+            hist = {k: f.result() for k, f in done.items()}
+            facts = facts_done.result()
     return facts, wh.current(CLIENTS), hist, wh.blacklist_facts
 
 
