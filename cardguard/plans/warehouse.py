@@ -15,6 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardguard.functions.columns import strip_spaces
 from cardguard.operators import facts as facts_ops
 from cardguard.operators import scd
 from cardguard.operators.sequences import DEFAULT_HOT_KEY_ROWS, HotKeys, find_hot_keys
@@ -105,5 +106,14 @@ class Warehouse:
     # -- skew --------------------------------------------------------------
     @cached_property
     def hot_cards(self) -> HotKeys:
-        """Cards with more operations than one window task should sort."""
-        return find_hot_keys(self.facts.select("card_num"), "card_num", self.hot_key_rows)
+        """Cards with more operations than one window task should sort.
+
+        Counted over the delivered lines' card column alone, so finding them
+        reads one column instead of parsing every line.  A card's line count
+        bounds its operations from above (copies and rejected lines count
+        too); the set only chooses which cards the sequence windows split into
+        time buckets, and the windows' results do not depend on it.
+        """
+        cards = (self.tables.txn_feed.select(strip_spaces("card_num").alias("card_num"))
+                 .filter(F.col("card_num").isNotNull()))
+        return find_hot_keys(cards, "card_num", self.hot_key_rows)

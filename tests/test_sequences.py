@@ -44,3 +44,17 @@ def test_rules_hot_path(spark, medium):
         a = f(e)
         b = f(e, hot=hot)
         assert sorted(map(tuple, a.collect()), key=str) == sorted(map(tuple, b.collect()), key=str)
+
+
+def test_line_counted_hot_cards_cover_fact_counts_and_keep_results(spark, odd):
+    wh = Warehouse(BankTables(spark, odd), hot_key_rows=3)
+    by_facts = {r.card_num for r in find_hot_keys(wh.facts, "card_num", 3).keys.collect()}
+    by_lines = {r.card_num for r in wh.hot_cards.keys.collect()}
+    assert by_facts and by_facts <= by_lines
+    from cardguard.jobs import enriched_operations
+
+    e = enriched_operations(wh)
+    for f in (rules.city_hits, rules.amount_probe_hits):
+        a = f(e)
+        b = f(e, hot=wh.hot_cards)
+        assert sorted(map(tuple, a.collect()), key=str) == sorted(map(tuple, b.collect()), key=str)
