@@ -77,3 +77,20 @@ def test_report_diff_keeps_one_sided_findings_with_nulls_equal(spark):
     got = sorted((r.passport or "", r.event_type, r.found_by)
                  for r in report_diff(documented, legacy).collect())
     assert got == [("", "2", "literal"), ("P2", "3", "documented"), ("P2", "4", "literal")]
+
+
+def test_literal_appends_equal_a_plain_python_replay(spark, small):
+    dates = jobs.pending_dates(spark, small)
+    runs = ReportRuns(Warehouse(BankTables(spark, small)))
+    cols = ("event_dt", "passport", "fio", "phone", "event_type", "report_dt")
+    batches = [[tuple(r) for r in runs.literal_batch(d).select(*cols).collect()] for d in dates]
+
+    def held(stored, row):
+        # the legacy check: equal time, passport, name and phone, all non-NULL; type ignored
+        return any(all(a is not None and a == b for a, b in zip(s[:4], row[:4])) for s in stored)
+
+    stored = []
+    for batch in batches:
+        stored += [r for r in batch if not held(stored, r)]
+    got = runs.run(dates, literal_mode=True)
+    assert rows(got) == normalized(stored)
