@@ -240,8 +240,10 @@ class DeliveryPipeline:
         self._done = sorted(set(self.processed_dates()) | {d})
 
     def run_delivery(self, d: dt.date) -> None:
-        self.load_dimensions(d)
-        self.load_facts(d)
+        # the facts never read a dimension, so the two loads run side by side
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            for f in [pool.submit(self.load_dimensions, d), pool.submit(self.load_facts, d)]:
+                f.result()
         self.report(d)
         self.stamp_metadata(d)
         self.record(d)
