@@ -16,11 +16,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardguard.llm.expressions import ascii_lower, bind, contains_any, match_spans
+from cardguard.llm.expressions import ascii_lower, bind, match_spans
 from cardguard.llm.license_rules import signature_rules
 
-# Letters, digits and everything outside ASCII.
-TOKEN = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]++"
+# What separates words in a lower-cased text: all ASCII but letters and digits.
 BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 PHRASES = (("mit", "under the mit license"), ("apache-2", "apache license version 2"), ("cc-by-nc", "cc by nc"))
@@ -73,7 +72,7 @@ def scan_licenses(docs: DataFrame, text_col: str = "text", keep: tuple[str, ...]
     exclusive.  Phrases have level 0.
     """
     rules = signature_rules()
-    keywords = sorted({r[2] for r in rules} | {phrase.split()[-1] for _, phrase in PHRASES})
+    keywords = sorted({r[2] for r in rules} | {max(phrase.split(), key=len) for _, phrase in PHRASES})
     rule_array = F.array(*[F.struct(F.lit(n).alias("level"), F.lit(label).alias("label"), F.lit(word).alias("keyword"),
                                     F.lit(pattern).alias("pattern")) for n, label, word, pattern in rules])
     text = F.coalesce(F.col("__text"), F.lit(""))
@@ -87,12 +86,14 @@ def scan_licenses(docs: DataFrame, text_col: str = "text", keep: tuple[str, ...]
         return F.struct(phrases.alias("phrases"), _unsuppressed(found).alias("detections"))
 
     normal = F.concat(F.lit(" "), F.trim(F.regexp_replace(ascii_lower(text), BETWEEN, " ")), F.lit(" "))
-    scanned = F.when(contains_any(text, tuple(keywords)), bind(normal, scan))
+    gate = f" (?:{'|'.join(keywords)}) "
     none = F.array().cast(f"array<{HIT}>")
     return docs.select(F.struct(*keep).alias("__row"), F.col(text_col).alias("__text")).select(
-        "__row", F.regexp_count(text, F.lit(TOKEN)).cast("long").alias("n_words"), scanned.alias("__scan"),
-    ).select("__row.*", "n_words", F.coalesce("__scan.phrases", none).alias("phrases"),
-             F.coalesce("__scan.detections", none).alias("detections"))
+        "__row", bind(normal, lambda words: F.struct(
+            F.when(words == "  ", 0).otherwise(_words(words) - 1).cast("long").alias("n_words"),
+            F.when(words.rlike(gate), scan(words)).alias("scan"))).alias("__found"),
+    ).select("__row.*", "__found.n_words", F.coalesce("__found.scan.phrases", none).alias("phrases"),
+             F.coalesce("__found.scan.detections", none).alias("detections"))
 
 
 def license_digest(scanned: DataFrame) -> DataFrame:
