@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cardguard.llm import licenses, mixing, packing, quality, secrets, urls
+from cardguard.llm import (
+    jaccard, language, licenses, mixing, neighbours, packing, quality, scoring, secrets, urls,
+)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -39,3 +42,33 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Place of every document's tokens in training sequences of 1024."""
     return packing.packing_digest(packing.pack_documents(_table(spark, tables_dir, "documents")))
+
+
+def _checksum(ids: str) -> Column:
+    return F.crc32(F.col(ids).cast("string"))
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share nearly all their four-word shingles."""
+    return jaccard.link_documents(_table(spark, tables_dir, "documents"))
+
+
+def predicted_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every text, learned from four fifths of the labelled documents."""
+    docs = _table(spark, tables_dir, "documents")
+    held_out = _checksum("doc_id") % 5 == 0
+    return language.identify_languages(docs, ~held_out).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-probability of every text under models learned from six sevenths of the documents."""
+    docs = _table(spark, tables_dir, "documents")
+    held_out = _checksum("doc_id") % 7 == 2
+    return scoring.score_texts(docs, ~held_out).withColumn("held_out", held_out).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth embedding."""
+    return neighbours.nearest_neighbours(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)
