@@ -507,24 +507,15 @@ def report_append_literal(spark, tables_dir):
 
 # -- the persistent daily pipeline ------------------------------------------
 
-# Warehouses loaded by this process, by (session, tables folder): a second
-# job over the same deliveries finds nothing pending and reuses the load.
-_LOADED: dict = {}
-
-
 def _pipeline(spark, tables_dir, name: str) -> DeliveryPipeline:
     apply_defaults(spark)
     return DeliveryPipeline(BankTables(spark, tables_dir), new_work_dir(spark, name))
 
 
 def loaded_warehouse(spark, tables_dir) -> DeliveryPipeline:
-    """The warehouse after processing every pending delivery in date order."""
-    key = (id(spark), tables_dir)
-    p = _LOADED.get(key)
-    if p is None:
-        p = _pipeline(spark, tables_dir, "daily-run")
+    """A new warehouse after processing every delivery in date order."""
+    p = _pipeline(spark, tables_dir, "daily-run")
     p.run_pending()
-    _LOADED[key] = p
     return p
 
 

@@ -51,6 +51,19 @@ def new_rows(batch: DataFrame, target: DataFrame | None, keys: Sequence[str],
     return batch.join(t, cond, "left_anti")
 
 
+def new_operations(batch: DataFrame, target: DataFrame | None) -> DataFrame:
+    """Operations of ``batch`` not yet in the fact table, with their ``trans_day``.
+
+    Only the days that occur in the batch (a few, late lines included) are read
+    from the table, which is partitioned by day.
+    """
+    batch = batch.withColumn("trans_day", F.to_date("trans_date"))
+    if target is not None:
+        days = [r["trans_day"] for r in batch.select("trans_day").distinct().collect()]
+        target = target.filter(F.col("trans_day").isin(days))
+    return new_rows(batch, target, OPERATION_COLUMNS)
+
+
 def operations_table(valid_lines: DataFrame) -> DataFrame:
     """The transaction fact table from every valid line ever delivered."""
     return first_seen(valid_lines, OPERATION_COLUMNS)

@@ -2,13 +2,13 @@
 
 Per delivery ``D`` (in date order, each once):
 
-1. read the delivery's three feeds, validate every line and write the
-   quarantine (overwriting that delivery's partition);
-2. stage each dimension snapshot, refusing NULL or conflicting keys and
-   empty snapshots; write the SCD1 table and the SCD2 history of ``D`` to
-   new folders (``.../delivery=YYYY-MM-DD``) next to the previous ones, and
-   audit the new history before it can be published;
-3. append unseen operations and blacklist listings (anti joins, so a retried
+1. stage and check all dimension snapshots; a NULL or conflicting key or an
+   empty snapshot refuses the whole delivery before anything is written;
+2. write the SCD1 tables and the SCD2 histories of ``D`` to new folders
+   (``.../delivery=YYYY-MM-DD``) next to the previous ones, and audit each new
+   history before it can be published;
+3. read the delivery's files, validate every line, write the quarantine of
+   ``D`` to a folder of its own and append unseen operations and blacklist listings (anti joins, so a retried
    run adds nothing), facts partitioned by operation day;
 4. evaluate the documented rules over all stored operations and append new
    findings to the report, partitioned by report day;
@@ -78,6 +78,7 @@ class DeliveryPipeline:
         self.root = root.rstrip("/")
         self.hot_key_rows = hot_key_rows
         self._done: list | None = None
+        self._files: dict[dt.date, list[str]] | None = None
 
     # -- layout ------------------------------------------------------------
     def path(self, name: str) -> str:
@@ -103,14 +104,24 @@ class DeliveryPipeline:
         return list(self._done)
 
     def pending(self) -> list:
-        t = self.tables
-        manifest = deliveries.delivery_manifest(
-            deliveries.delivery_files(t.txn_feed, t.terminal_files, t.blacklist_files))
+        manifest = deliveries.delivery_manifest(deliveries.delivery_files(self.tables.file_names()))
         done = self.processed_dates()
         processed = deliveries.processed_frame(self.spark, done) if done else None
         rows = deliveries.pending_deliveries(manifest, processed).orderBy("seq").collect()
         return [r["delivery_date"] for r in rows]
 
+    def delivered(self, table: str, d: dt.date) -> DataFrame:
+        """The lines of the files dated ``d``; a delivery does not read what others brought."""
+        if self._files is None:  # one row per delivered file, listed once
+            names = self.tables.file_names().withColumn("day", file_date("source_file"))
+            self._files = {r["day"]: r["names"] for r in names.groupBy("day").agg(
+                F.sort_array(F.collect_list("source_file")).alias("names")).collect()}
+        return self.tables.lines_of(table, self._files.get(d, []))
+
+    def quarantine(self, rejects: DataFrame, name: str, d: dt.date) -> None:
+        """Replace the rejects of ``d``, also by none, and leave those of other deliveries."""
+        rejects.write.mode("overwrite").parquet(f"{self.path(name)}/delivery_date={d.isoformat()}")
+
     # -- one delivery ------------------------------------------------------
     def _previous(self, name: str, before: dt.date) -> DataFrame | None:
         done = [d for d in self.processed_dates() if d < before]
@@ -121,8 +132,7 @@ class DeliveryPipeline:
     def _stage(self, spec: DimensionSpec, d: dt.date) -> DataFrame:
         day = F.lit(d).cast("date")
         if spec is TERMINALS:
-            rows = feeds.read_terminals(self.tables.terminal_files.filter(
-                file_date("source_file") == day))
+            rows = feeds.read_terminals(self.delivered("terminal_files", d))
             staged = scd.stage_snapshots(rows, spec, date_col="delivery_date")
         else:
             raw = {CARDS.entity: self.tables.card_snapshots,
@@ -139,16 +149,24 @@ class DeliveryPipeline:
             raise SnapshotRefused(f"{spec.entity} snapshot {d}: {summary.asDict()}")
         return staged
 
-    def load_dimensions(self, d: dt.date) -> None:
-        """Load the four dimensions of ``d``; they are independent, so their
-        Spark jobs are submitted from parallel threads and share the cluster."""
+    def stage(self, d: dt.date) -> dict[str, DataFrame]:
+        """The checked snapshots of ``d`` by entity; raises before anything is written.
+
+        The dimensions are independent, so their Spark jobs are submitted from
+        parallel threads and share the cluster.
+        """
+        with ThreadPoolExecutor(max_workers=len(DIMENSIONS)) as pool:
+            return dict(zip((spec.entity for spec in DIMENSIONS),
+                            pool.map(lambda spec: self._stage(spec, d), DIMENSIONS), strict=True))
+
+    def load_dimensions(self, d: dt.date, staged: dict[str, DataFrame]) -> None:
+        """Write the four dimensions of ``d``, side by side."""
         self.processed_dates()
         with ThreadPoolExecutor(max_workers=len(DIMENSIONS)) as pool:
-            for f in [pool.submit(self.load_dimension, spec, d) for spec in DIMENSIONS]:
+            for f in [pool.submit(self.load_dimension, spec, d, staged[spec.entity]) for spec in DIMENSIONS]:
                 f.result()
 
-    def load_dimension(self, spec: DimensionSpec, d: dt.date) -> None:
-        staged = self._stage(spec, d)
+    def load_dimension(self, spec: DimensionSpec, d: dt.date, staged: DataFrame) -> None:
         if spec.current_table:
             prev = self._previous(spec.current_table, d)
             scd.scd1_upsert(prev, staged, spec).write.mode("overwrite").parquet(
@@ -171,27 +189,20 @@ class DeliveryPipeline:
 
     def load_transactions(self, d: dt.date) -> None:
         day = F.lit(d).cast("date")
-        lines = self.tables.txn_feed.filter(file_date("source_file") == day)
+        lines = self.delivered("txn_feed", d)
         parsed = feeds.parse_transaction_lines(feeds.distinct_lines(lines))
-        (feeds.rejected_transactions(parsed).withColumn("delivery_date", day)
-         .write.mode("overwrite").partitionBy("delivery_date")
-         .parquet(self.path("QUARANTINE_TRANSACTIONS")))
+        self.quarantine(feeds.rejected_transactions(parsed), "QUARANTINE_TRANSACTIONS", d)
         batch = (feeds.valid_transactions(parsed).select(*OPERATION_COLUMNS)
                  .withColumn("first_delivery", day))
-        target = self.read("DWH_FACT_TRANSACTIONS")
-        (facts_ops.new_rows(batch, target, OPERATION_COLUMNS)
-         .withColumn("trans_day", F.to_date("trans_date"))
+        (facts_ops.new_operations(batch, self.read("DWH_FACT_TRANSACTIONS"))
          .write.mode("append").partitionBy("trans_day").parquet(self.path("DWH_FACT_TRANSACTIONS")))
 
     def load_blacklist(self, d: dt.date) -> None:
         day = F.lit(d).cast("date")
-        rows = self.tables.blacklist_files.filter(file_date("source_file") == day)
+        rows = self.delivered("blacklist_files", d)
         bl = feeds.parse_blacklist_rows(feeds.distinct_lines(rows, "row_no"))
-        (bl.filter(F.col("reason").isNotNull())
-         .select("source_file", "row_no", "reason", "raw_date", "raw_passport")
-         .withColumn("delivery_date", day)
-         .write.mode("overwrite").partitionBy("delivery_date")
-         .parquet(self.path("QUARANTINE_BLACKLIST")))
+        self.quarantine(bl.filter(F.col("reason").isNotNull()).select(
+            "source_file", "row_no", "reason", "raw_date", "raw_passport"), "QUARANTINE_BLACKLIST", d)
         listings = (bl.filter(F.col("reason").isNull()).select("passport_num", "entry_dt")
                     .withColumn("first_delivery", day))
         target = self.read("DWH_FACT_PASSPORT_BLACKLIST")
@@ -240,9 +251,10 @@ class DeliveryPipeline:
         self._done = sorted(set(self.processed_dates()) | {d})
 
     def run_delivery(self, d: dt.date) -> None:
+        staged = self.stage(d)
         # the facts never read a dimension, so the two loads run side by side
         with ThreadPoolExecutor(max_workers=2) as pool:
-            for f in [pool.submit(self.load_dimensions, d), pool.submit(self.load_facts, d)]:
+            for f in [pool.submit(self.load_dimensions, d, staged), pool.submit(self.load_facts, d)]:
                 f.result()
         self.report(d)
         self.stamp_metadata(d)

@@ -8,9 +8,14 @@ query runs, and column pruning reaches each Parquet scan.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cardguard.schemas import BLACKLIST_FIELDS, TERMINAL_FIELDS, TXN_FIELDS
+from cardguard.sources.files import read_blacklist_workbooks, read_terminal_workbooks, read_transaction_files
 
 LINE_TABLES = ("txn_feed", "terminal_files", "blacklist_files")
 SNAPSHOT_TABLES = ("card_snapshots", "account_snapshots", "client_snapshots")
@@ -48,6 +53,54 @@ class BankTables:
     def client_snapshots(self) -> DataFrame:
         return self.table("client_snapshots")
 
+    def file_names(self) -> DataFrame:
+        """Names (source_file) of all delivered files."""
+        names = [self.table(t).select("source_file") for t in LINE_TABLES]
+        return names[0].union(names[1]).union(names[2]).distinct()
+
+    def lines_of(self, table: str, files: Sequence[str]) -> DataFrame:
+        """The lines of some files; the names reach the scan as a filter."""
+        return self.table(table).filter(F.col("source_file").isin(list(files)))
+
+
+@dataclass
+class DeliveredFiles(BankTables):
+    """The delivered text files and workbooks themselves, anywhere below ``files``.
+
+    The snapshots of cards, accounts and clients still come from ``folder``.
+    """
+
+    files: str = ""
+
+    PATTERNS = {"txn_feed": "transactions_", "terminal_files": "terminals_", "blacklist_files": "passport_blacklist_"}
+
+    def _paths(self) -> DataFrame:
+        found = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").option(
+            "pathGlobFilter", "{transactions_*.txt,terminals_*.xlsx,passport_blacklist_*.xlsx}").load(self.files)
+        return found.select("path", F.element_at(F.split("path", "/"), -1).alias("source_file"))
+
+    def file_names(self) -> DataFrame:
+        return self._paths().select("source_file").distinct()
+
+    def table(self, name: str) -> DataFrame:
+        return self.lines_of(name, None) if name in self.PATTERNS else super().table(name)
+
+    def lines_of(self, table: str, files: Sequence[str] | None) -> DataFrame:
+        """The lines of some files, or of all; only those files are opened."""
+        paths = self._paths().filter(F.col("source_file").startswith(self.PATTERNS[table]))
+        if files is not None:
+            paths = paths.filter(F.col("source_file").isin(list(files)))
+        found = [r["path"] for r in paths.collect()]  # one row per file
+        read, fields = {
+            "txn_feed": (read_transaction_files, ("line_no", TXN_FIELDS)),
+            "terminal_files": (read_terminal_workbooks, ("row_no", TERMINAL_FIELDS)),
+            "blacklist_files": (read_blacklist_workbooks, ("row_no", BLACKLIST_FIELDS)),
+        }[table]
+        if not found:
+            return self.spark.createDataFrame([], f"source_file string, {fields[0]} long, " + ", ".join(
+                f"{f} string" for f in fields[1]))
+        return read(self.spark, found)
+
 
 def spread(df: DataFrame) -> DataFrame:
     """Spread a small input over every core before CPU-heavy per-row work.
