@@ -15,12 +15,15 @@ rules 3 and 4 read neighbours in each card's sequence through
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardguard.functions.columns import seconds_between
 from cardguard.operators.sequences import HotKeys, with_neighbors
-from cardguard.schemas import (EVENT_ACCOUNT, EVENT_AMOUNT_PROBE, EVENT_CITY, EVENT_PASSPORT)
+from cardguard.schemas import (EVENT_ACCOUNT, EVENT_AMOUNT_PROBE, EVENT_CITY, EVENT_PASSPORT,
+                               OPERATION_COLUMNS)
 
 # Total order of a card's operations: time, then id, then amount, then the
 # remaining operation columns so that equal (time, id, amount) never tie.
@@ -34,31 +37,42 @@ def _hits(df: DataFrame, code: str) -> DataFrame:
                      F.lit(code).alias("event_type")).distinct()
 
 
-def passport_hits(enriched: DataFrame, blacklist_current: DataFrame) -> DataFrame:
-    """Rule 1.  The blacklist has one row per passport, so the join cannot fan out."""
+def passport_operations(enriched: DataFrame, blacklist_current: DataFrame) -> DataFrame:
+    """Operations that rule 1 finds.  The blacklist has one row per passport, so the join cannot fan out."""
     bl = blacklist_current.select(F.col("passport_num").alias("_bl_passport"), "first_entry_dt")
     day = F.to_date("trans_date")
     e = enriched.join(bl, enriched["passport_num"] == bl["_bl_passport"], "left")
     expired = F.col("passport_valid_to").isNotNull() & (day >= F.col("passport_valid_to"))
     listed = F.col("first_entry_dt").isNotNull() & (F.col("first_entry_dt") <= day)
-    return _hits(e.filter(F.col("client_id").isNotNull() & (expired | listed)), EVENT_PASSPORT)
+    return e.filter(F.col("client_id").isNotNull() & (expired | listed))
 
 
-def account_hits(enriched: DataFrame) -> DataFrame:
-    """Rule 2."""
+def passport_hits(enriched: DataFrame, blacklist_current: DataFrame) -> DataFrame:
+    return _hits(passport_operations(enriched, blacklist_current), EVENT_PASSPORT)
+
+
+def account_operations(enriched: DataFrame) -> DataFrame:
+    """Operations that rule 2 finds."""
     day = F.to_date("trans_date")
-    return _hits(enriched.filter(F.col("account_valid_to").isNotNull()
-                                 & (F.col("account_valid_to") <= day)), EVENT_ACCOUNT)
+    return enriched.filter(F.col("account_valid_to").isNotNull() & (F.col("account_valid_to") <= day))
 
 
-def city_hits(enriched: DataFrame, max_gap: int = 3600, hot: HotKeys | None = None) -> DataFrame:
-    """Rule 3: consecutive operations at known terminals in different cities."""
+def account_hits(enriched: DataFrame) -> DataFrame:
+    return _hits(account_operations(enriched), EVENT_ACCOUNT)
+
+
+def city_operations(enriched: DataFrame, max_gap: int = 3600, hot: HotKeys | None = None) -> DataFrame:
+    """Operations that rule 3 finds: consecutive operations at known terminals in different cities."""
     known = enriched.filter(F.col("terminal_city").isNotNull())
     seq = with_neighbors(known, "card_num", CARD_ORDER, ["trans_date", "terminal_city"], lags=1,
                          hot=hot, time_col="trans_date")
     hit = ((F.col("prev1_terminal_city") != F.col("terminal_city"))
            & (seconds_between("prev1_trans_date", "trans_date") <= max_gap))
-    return _hits(seq.filter(hit), EVENT_CITY)
+    return seq.filter(hit)
+
+
+def city_hits(enriched: DataFrame, max_gap: int = 3600, hot: HotKeys | None = None) -> DataFrame:
+    return _hits(city_operations(enriched, max_gap, hot), EVENT_CITY)
 
 
 def probe_sequences(enriched: DataFrame, rejects: int = 3, hot: HotKeys | None = None) -> DataFrame:
@@ -67,18 +81,34 @@ def probe_sequences(enriched: DataFrame, rejects: int = 3, hot: HotKeys | None =
                           time_col="trans_date")
 
 
-def amount_probe_hits(enriched: DataFrame, rejects: int = 3, window: int = 1200,
-                      hot: HotKeys | None = None) -> DataFrame:
-    """Rule 4: ``rejects`` rejects with falling amounts, then a success."""
-    seq = probe_sequences(enriched, rejects, hot)
+def falling_rejects(rejects: int) -> Column:
+    """A success right after ``rejects`` rejects with strictly falling amounts."""
     cond = F.col("oper_result") == "SUCCESS"
     for i in range(1, rejects + 1):
         cond = cond & (F.col(f"prev{i}_oper_result") == "REJECT")
     cond = cond & (F.col("prev1_amt") > F.col("amt"))
     for i in range(2, rejects + 1):
         cond = cond & (F.col(f"prev{i}_amt") > F.col(f"prev{i - 1}_amt"))
-    cond = cond & (seconds_between(f"prev{rejects}_trans_date", "trans_date") <= window)
-    return _hits(seq.filter(cond), EVENT_AMOUNT_PROBE)
+    return cond
+
+
+def amount_probe_operations(enriched: DataFrame, rejects: int = 3, window: int = 1200,
+                            hot: HotKeys | None = None) -> DataFrame:
+    """Operations that rule 4 finds: ``rejects`` rejects with falling amounts, then a success."""
+    in_time = seconds_between(f"prev{rejects}_trans_date", "trans_date") <= window
+    return probe_sequences(enriched, rejects, hot).filter(falling_rejects(rejects) & in_time)
+
+
+def amount_probe_hits(enriched: DataFrame, rejects: int = 3, window: int = 1200,
+                      hot: HotKeys | None = None) -> DataFrame:
+    return _hits(amount_probe_operations(enriched, rejects, window, hot), EVENT_AMOUNT_PROBE)
+
+
+def flagged_operations(enriched: DataFrame, blacklist_current: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+    """The operations that any rule finds, each once, by all their own columns."""
+    found = [passport_operations(enriched, blacklist_current), account_operations(enriched),
+             city_operations(enriched, hot=hot), amount_probe_operations(enriched, hot=hot)]
+    return reduce(DataFrame.union, [f.select(*OPERATION_COLUMNS) for f in found]).distinct()
 
 
 def all_hits(enriched: DataFrame, blacklist_current: DataFrame, hot: HotKeys | None = None,
