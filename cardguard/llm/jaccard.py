@@ -6,9 +6,10 @@ No link is lost, and no pair is compared without cause:
 1. Tiles.  Set sizes fall into bands; a set visits the next band too if it can
    still reach the threshold there.  Within a band, two linked sets differ in at
    most ``d`` elements.  Hashing the elements into more than ``d`` parts thus leaves
-   some part equal in both, so only sets with an equal part need to meet.  A common
-   passage does not bring documents together, since their other words share its
-   parts.  Sets connected through equal parts form a tile; equal sets count once.
+   some part equal in both, so only sets with an equal part need to meet.  Shingles
+   that many documents share are left out of the parts first: that takes away no
+   meeting of linked sets, and common passages do not bring documents together.  Sets
+   connected through equal parts form a tile; equal sets count once.
 2. Bitmaps.  In a tile every set gets a hashed bitmap.  The number of bits in which
    two bitmaps differ bounds their overlap from above; most pairs end here.
 3. Exact check.  The sorted arrays of the remaining pairs are intersected, unless
@@ -38,8 +39,13 @@ from cardguard.operators.graph import components
 from cardguard.session import ensure_checkpoint_dir, ship_package
 
 BAND_RATIO = 1.6
-BLOCK_SHINGLES = 2_000_000
+BLOCK_SHINGLES = 4_000_000
 HUBS = 16
+# A shingle is common if COMMON of the texts that a task counts together hold it; the table
+# has at most COMMON_MOST, the most frequent ones.  It saves comparisons and changes no result.
+COMMON = 3
+COMMON_MOST = 1_000_000
+COUNTED = 4_000_000
 
 SALT = np.uint64(0x2545F4914F6CDD1D)
 COEFFICIENTS = np.random.default_rng(3).integers(1, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -89,22 +95,39 @@ def band_parts(band: int, percent: int) -> tuple[int, int]:
     return d + 1 + spare, spare
 
 
-def part_keys(shingles: np.ndarray, percent: int) -> list[np.ndarray]:
-    """Keys of the parts of a set, in its own band and, if it may link there, the next."""
+def without(shingles: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """The shingles that are not in the sorted array ``common``."""
+    if not len(common):
+        return shingles
+    at = np.minimum(np.searchsorted(common, shingles), len(common) - 1)
+    return shingles[common[at] != shingles]
+
+
+def part_keys(shingles: np.ndarray, common: np.ndarray, percent: int) -> list[np.ndarray]:
+    """Keys of the parts of a set, in its own band and, if it may link there, the next.
+
+    Parts hold the shingles that are not common.  A set left with many empty parts
+    might share only those with its partners; it has the keys of its full parts too.
+    """
     band = int(np.searchsorted(BANDS, len(shingles), side="right")) - 1
-    values, high = mix(shingles ^ SALT), shingles >> np.uint64(32)
-    out = []
+    rare, out = without(shingles, common), []
     for b in (band, band + 1):
         if b > band and 100 * len(shingles) < percent * BANDS[b]:
             continue
         parts, spare = band_parts(b, percent)
-        part = (high % np.uint64(parts)).astype(np.int64)
-        sums = np.zeros(parts, dtype=np.uint64)
-        np.add.at(sums, part, values)
-        filled = np.bincount(part, minlength=parts) > 0
-        tag = np.arange(parts, dtype=np.uint64) * COEFFICIENTS[8] + np.full(parts, b, np.uint64) * COEFFICIENTS[9]
-        out.append(mix(sums + tag)[filled])
-        if parts - filled.sum() > spare:  # may share only empty parts with its partners
+        for kind, chosen in enumerate((rare, shingles)):
+            values = mix(chosen ^ SALT)
+            part = ((values >> np.uint64(32)) % np.uint64(parts)).astype(np.int64)
+            sums = np.zeros(parts, dtype=np.uint64)
+            np.add.at(sums, part, values)
+            filled = np.bincount(part, minlength=parts) > 0
+            tag = np.arange(parts, dtype=np.uint64) * COEFFICIENTS[8] + np.full(
+                parts, 2 * b + kind, np.uint64) * COEFFICIENTS[9]
+            out.append(mix(sums + tag)[filled])
+            empty = parts - int(filled.sum())
+            if empty <= spare:
+                break
+        else:  # few shingles for the number of parts: all such sets of the band meet
             out.append(mix(np.array([b], dtype=np.uint64) ^ COEFFICIENTS[10]))
     return out
 
@@ -175,15 +198,42 @@ def _classes(docs: DataFrame, width: int) -> DataFrame:
     return docs.mapInArrow(measure, f"id {kind}, n_shingles long, h1 long, h2 long")
 
 
+def common_shingles(docs: DataFrame, width: int) -> np.ndarray:
+    """Shingles that many documents hold, sorted; every task counts those of all its texts."""
+
+    def frequent(sets: list[np.ndarray]) -> pa.RecordBatch:
+        found, n = np.unique(np.concatenate(sets), return_counts=True)
+        many = n >= COMMON
+        return pa.RecordBatch.from_arrays([pa.array(found[many].view(np.int64)), pa.array(n[many])], ["shingle", "n"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sets, held = [], 0
+        for batch in batches:
+            for s in shingle_sets(batch.column(1), width):
+                sets.append(s)
+                held += len(s)
+                if held > COUNTED:
+                    yield frequent(sets)
+                    sets, held = [], 0
+        if sets:
+            yield frequent(sets)
+
+    counted = docs.mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+    top = counted.orderBy(F.desc("n"), "shingle").limit(COMMON_MOST).select("shingle").toArrow()
+    return np.sort(top.column("shingle").to_numpy().view(np.uint64))
+
+
 def _meetings(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Links (a, b) between the hashes of sets that share a part, each to the least one there."""
 
+    common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, width))
+
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parts, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)]
             for s in shingle_sets(batch.column(1), width):
                 if len(s):
-                    parts += (own := part_keys(s, percent))
+                    parts += (own := part_keys(s, common.value, percent))
                     owners.append(np.full(sum(map(len, own)), mix(s).sum(dtype=np.uint64)))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate(x).view(np.int64)) for x in (parts, owners)], ["part", "h1"])
@@ -257,7 +307,12 @@ def _links_between_blocks(docs: DataFrame, members: DataFrame, links: DataFrame,
 
 def near_duplicate_survivors(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
                              percent: int = 80) -> DataFrame:
-    """The documents without near duplicates: of each component the one with the least id stays."""
-    linked = link_documents(docs, id_col, text_col, width, percent)
-    first = linked.filter(F.col(id_col) == F.col("component_id")).select(id_col)
-    return docs.join(first, id_col, "left_semi").dropDuplicates([id_col]).select(*docs.columns)
+    """The documents without near duplicates: of each component the one with the least id stays.
+
+    Rows that repeat an id stay once.
+    """
+    linked = link_documents(docs, id_col, text_col, width, percent).select(id_col, "component_id").checkpoint()
+    gone = linked.filter(F.col(id_col) != F.col("component_id")).select(id_col).distinct()
+    kept = docs.join(gone, id_col, "left_anti").select(*docs.columns)
+    repeated = linked.groupBy(id_col).count().filter("count > 1")
+    return kept if repeated.isEmpty() else kept.dropDuplicates([id_col])
