@@ -553,8 +553,7 @@ def fraud_classifier(spark, tables_dir, train_share: float = 0.75):
     wh = warehouse(spark, tables_dir)
     enriched = shared_enriched(wh)
     hits = rules.all_hits(enriched, wh.blacklist_current, hot=wh.hot_cards)
-    data = classifier.labelled(classifier.features(enriched, wh.blacklist_current,
-                                                   wh.hot_cards), hits)
+    data = classifier.labelled(classifier.features(enriched, wh.hot_cards), hits).checkpoint()
     epoch = dt.date(1970, 1, 1)
     day_no = F.datediff(F.to_date("trans_date"), F.lit(epoch))
     cut = wh.facts.agg(F.percentile_approx(day_no, train_share, 1000)).first()[0]
