@@ -19,8 +19,9 @@ A tile too large for one task is split into blocks that all hold the same few hu
 documents.  What stays apart from the main component after that is compared with
 every block.  Memory is bounded by the size of a block.
 
-A null text or one without words has an empty set and links with nothing.  Repeated
-rows share a class.  A row with a null id gets the class of its text.
+A null text or one without words has an empty set and links with nothing.  Every row
+counts as a document of its own, whether its id is null, repeated or unique: rows are
+told apart by a key that is written with them once.
 """
 
 from __future__ import annotations
@@ -30,13 +31,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from cardguard.llm.hashing import mix, word_hashes
 from cardguard.operators.graph import components
-from cardguard.session import ensure_checkpoint_dir, ship_package
+from cardguard.session import ensure_checkpoint_dir, new_work_dir, ship_package
 
 BAND_RATIO = 1.6
 BLOCK_SHINGLES = 4_000_000
@@ -170,32 +171,42 @@ class Tile:
                     yield int(self.order[j]), int(self.order[i])
 
 
-def _tile_links(rows: DataFrame, id_type: str, width: int, percent: int) -> DataFrame:
-    """Links (a, b) found among rows (tile, id, text, label); equal labels are connected already."""
+def _tile_links(rows: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links (a, b) found among rows (tile, key, text, label); equal labels are connected already."""
 
     def compare(table: pa.Table) -> pa.Table:
-        ids = table.column("id").combine_chunks()
+        keys = table.column("key").combine_chunks()
         sets = [s for chunk in table.column("text").chunks for s in shingle_sets(chunk, width)]
         labels = np.unique(table.column("label").to_numpy(), return_inverse=True)[1]
         pairs = np.array(list(Tile(sets, labels, percent).links()), dtype=np.int64).reshape(-1, 2)
-        return pa.table({"a": ids.take(pa.array(pairs[:, 0])), "b": ids.take(pa.array(pairs[:, 1]))})
+        return pa.table({"a": keys.take(pa.array(pairs[:, 0])), "b": keys.take(pa.array(pairs[:, 1]))})
 
-    return rows.groupBy("cluster", "tile").applyInArrow(compare, f"a {id_type}, b {id_type}")
+    return rows.groupBy("cluster", "tile").applyInArrow(compare, "a long, b long")
 
 
-def _classes(docs: DataFrame, width: int) -> DataFrame:
-    """Rows (id, n_shingles, h1, h2): the size and a 128-bit hash of each document's set."""
+def _keyed(docs: DataFrame, *columns: str | Column) -> DataFrame:
+    """The columns and a unique ``key`` of each row, stored so that a key always means the same row."""
+    rows = docs.select(F.monotonically_increasing_id().alias("key"), *columns)
+    folder = new_work_dir(docs.sparkSession, "documents")
+    rows.write.parquet(folder)
+    return docs.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def _measured(rows: DataFrame, width: int) -> DataFrame:
+    """Rows (key, id, n_shingles, h1, h2): the size and a 128-bit hash of each document's set."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [(len(s), mix(s).sum(dtype=np.uint64), mix(s ^ SALT).sum(dtype=np.uint64))
-                     for s in shingle_sets(batch.column(1), width)]
-            n, h1, h2 = np.array(found, dtype=np.uint64).reshape(-1, 3).T
-            yield pa.RecordBatch.from_arrays([batch.column(0), *[
-                pa.array(np.ascontiguousarray(x).view(np.int64)) for x in (n, h1, h2)]], ["id", "n_shingles", "h1", "h2"])
+                     for s in shingle_sets(batch.column(2), width)]
+            columns = np.array(found, dtype=np.uint64).reshape(-1, 3).T
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *[
+                pa.array(np.ascontiguousarray(x).view(np.int64)) for x in columns]],
+                ["key", "id", "n_shingles", "h1", "h2"])
 
-    kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(measure, f"id {kind}, n_shingles long, h1 long, h2 long")
+    kind = rows.schema["id"].dataType.simpleString()
+    return rows.select("key", "id", "text").mapInArrow(
+        measure, f"key long, id {kind}, n_shingles long, h1 long, h2 long")
 
 
 def common_shingles(docs: DataFrame, width: int) -> np.ndarray:
@@ -244,75 +255,88 @@ def _meetings(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
 
 def _blocks(members: DataFrame) -> DataFrame:
-    """Add ``block``, ``blocks`` and ``hub`` to members (cluster, id, n_shingles)."""
+    """Add ``block``, ``blocks`` and ``hub`` to members (cluster, key, n_shingles)."""
     large = members.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"),
                                            F.count("*").alias("size")).filter("blocks > 1")
     rows = members.join(large, "cluster", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
-    place = F.pmod(F.xxhash64("id"), F.lit(1 << 40))
-    return rows.select("cluster", "id", "blocks", F.pmod(F.xxhash64("id", F.lit(1)), "blocks").alias("block"),
+    place = F.pmod(F.xxhash64("key"), F.lit(1 << 40))
+    return rows.select("cluster", "key", "blocks", F.pmod(F.xxhash64("key", F.lit(1)), "blocks").alias("block"),
                        F.coalesce(place < F.lit(float(HUBS << 40)) / F.col("size"), F.lit(False)).alias("hub"))
 
 
-def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 4,
-                   percent: int = 85) -> DataFrame:
-    """Group documents connected by links; one row per input row.
+def _linked(rows: DataFrame, width: int, percent: int) -> DataFrame:
+    """Group the stored rows (key, id, text) connected by links.
 
-    Returns the id, n_shingles (size of its set) and component_id, the least id that
-    links reach from it.
+    Returns key, id, n_shingles and ``least``: the id and key of the component's first
+    row, by id with nulls last, then by key.
     """
-    spark = docs.sparkSession
+    spark = rows.sparkSession
     ship_package(spark)
     ensure_checkpoint_dir(spark)
-    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    kind = docs.schema["id"].dataType.simpleString()
+    texts = rows.select("key", "text")
 
-    measured = _classes(docs, width).checkpoint()
-    classes = measured.filter("n_shingles > 0").groupBy("n_shingles", "h1", "h2").agg(F.min("id").alias("first"))
-    clusters = components(_meetings(docs, width, percent)).withColumnsRenamed({"node": "h1", "label": "cluster"})
+    measured = _measured(rows, width).checkpoint()
+    rank = F.struct(F.isnull("id").alias("nameless"), "id", "key")
+    classes = measured.filter("n_shingles > 0").groupBy("n_shingles", "h1", "h2").agg(
+        F.min(rank).alias("first")).withColumn("node", F.col("first.key"))
+    clusters = components(_meetings(texts, width, percent)).withColumnsRenamed({"node": "h1", "label": "cluster"})
     members = _blocks(classes.join(clusters, "h1").select(
-        "cluster", F.col("first").alias("id"), "n_shingles")).checkpoint()
+        "cluster", F.col("node").alias("key"), "n_shingles")).checkpoint()
 
-    # A repeated row of a class's first document adds an equal set, which links at once.
     everywhere = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
-    tiles = members.select("cluster", "id", F.explode(F.when(F.col("hub"), everywhere).otherwise(
-        F.array("block"))).alias("tile"), F.xxhash64("id").alias("label"))
-    links = _tile_links(docs.join(tiles, "id"), kind, width, percent).checkpoint()
+    tiles = members.select("cluster", "key", F.explode(F.when(F.col("hub"), everywhere).otherwise(
+        F.array("block"))).alias("tile"), F.xxhash64("key").alias("label"))
+    links = _tile_links(texts.join(tiles, "key"), width, percent).checkpoint()
 
     split = members.filter("blocks > 1")
     if not split.isEmpty():
-        links = links.union(_links_between_blocks(docs, split, links, kind, width, percent))
-    groups = components(links).withColumnsRenamed({"node": "first", "label": "group"})
-    return measured.join(classes, ["n_shingles", "h1", "h2"], "left").join(groups, "first", "left").select(
-        F.col("id").alias(id_col), "n_shingles", F.coalesce("group", "first", "id").alias("component_id"))
+        links = links.union(_links_between_blocks(texts, split, links, width, percent))
+    groups = components(links).checkpoint()
+    least = classes.join(groups, "node").groupBy("label").agg(F.min("first").alias("least"))
+    groups = groups.join(least, "label").select("node", "least")
+    return measured.join(classes, ["n_shingles", "h1", "h2"], "left").join(groups, "node", "left").select(
+        "key", "id", "n_shingles", F.coalesce("least", "first", rank).alias("least"))
+
+
+def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 4,
+                   percent: int = 85) -> DataFrame:
+    """Group documents connected by links; one row per input row.
+
+    Returns the id, n_shingles (size of its set) and component_id, the least id that
+    links reach from it.
+    """
+    rows = _keyed(docs, F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    return _linked(rows, width, percent).select(
+        F.col("id").alias(id_col), "n_shingles", F.col("least.id").alias("component_id"))
 
 
-def _links_between_blocks(docs: DataFrame, members: DataFrame, links: DataFrame, kind: str, width: int,
+def _links_between_blocks(docs: DataFrame, members: DataFrame, links: DataFrame, width: int,
                           percent: int) -> DataFrame:
     """Compare what is not in the main component of its cluster with all blocks of the cluster."""
-    groups = components(links).withColumnRenamed("node", "id")
-    labelled = members.join(groups, "id", "left").withColumn("label", F.coalesce("label", "id"))
+    groups = components(links).withColumnRenamed("node", "key")
+    labelled = members.join(groups, "key", "left").withColumn("label", F.coalesce("label", "key"))
     main = labelled.groupBy("cluster", "label").count().groupBy("cluster").agg(
         F.max_by("label", F.struct("count", "label")).alias("main"))
     labelled = labelled.join(main, "cluster").withColumn("apart", F.col("label") != F.col("main")).checkpoint()
     guests = labelled.filter("apart").groupBy("cluster").agg(
         F.ceil(F.count("*") / 1024).alias("chunks"))
-    placed = labelled.join(guests, "cluster").withColumn("chunk", F.pmod(F.xxhash64("id", F.lit(2)), "chunks"))
+    placed = labelled.join(guests, "cluster").withColumn("chunk", F.pmod(F.xxhash64("key", F.lit(2)), "chunks"))
     to = lambda n: F.sequence(F.lit(0).cast("long"), F.col(n) - 1)
     own = F.transform(to("chunks"), lambda c: F.col("block") * F.col("chunks") + c)
     visits = F.transform(to("blocks"), lambda b: b * F.col("chunks") + F.col("chunk"))
-    tiles = placed.select("cluster", "id", F.xxhash64("label").alias("label"), F.explode(
+    tiles = placed.select("cluster", "key", F.xxhash64("label").alias("label"), F.explode(
         F.when(F.col("apart"), F.array_union(own, visits)).otherwise(own)).alias("tile"))
-    return _tile_links(docs.join(tiles, "id"), kind, width, percent)
+    return _tile_links(docs.join(tiles, "key"), width, percent)
 
 
 def near_duplicate_survivors(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
                              percent: int = 80) -> DataFrame:
-    """The documents without near duplicates: of each component the one with the least id stays.
+    """The documents without near duplicates: of each component the row with the least id stays.
 
-    Rows that repeat an id stay once.
+    A null id comes after all others.  Rows go only for their texts, never for their ids.
     """
-    linked = link_documents(docs, id_col, text_col, width, percent).select(id_col, "component_id").checkpoint()
-    gone = linked.filter(F.col(id_col) != F.col("component_id")).select(id_col).distinct()
-    kept = docs.join(gone, id_col, "left_anti").select(*docs.columns)
-    repeated = linked.groupBy(id_col).count().filter("count > 1")
-    return kept if repeated.isEmpty() else kept.dropDuplicates([id_col])
+    rows = _keyed(docs, F.struct("*").alias("row"))
+    row = F.col("row")
+    linked = _linked(rows.select("key", row[id_col].alias("id"), row[text_col].alias("text")), width, percent)
+    gone = linked.filter("key <> least.key").select("key")
+    return rows.join(gone, "key", "left_anti").select("row.*")

@@ -53,5 +53,14 @@ def test_survivors_keep_their_columns_and_empty_texts(make_docs):
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [2, 5, 6, 7]
 
 
+def test_rows_go_for_their_texts_and_never_for_their_ids(make_docs):
+    one, two, three, four = (" ".join(f"{c}{i}" for i in range(50)) for c in "abcd")
+    docs = make_docs([(None, one), (None, two), (None, two + " more"), (4, three), (4, four), (None, four + " more"),
+                      (4, None), (4, None), (None, "")])
+    kept = sorted(r.text or "" for r in jaccard.near_duplicate_survivors(docs).collect())
+    assert len(kept) == 7 and kept[:3] == ["", "", ""] and {one, three, four} < set(kept)
+    assert len({two, two + " more"} & set(kept)) == 1
+
+
 def test_no_rows_give_no_rows(make_docs):
     assert jaccard.link_documents(make_docs([])).count() == 0
