@@ -6,7 +6,9 @@ Every line that holds a word is tested by three rules:
   is free), as in decorated or shouted filler;
 * navigation: columns of short items between separators, or a short line of
   nothing but menu words;
-* boilerplate: stock phrases of web pages (cookie notices, copyright footers).
+* boilerplate: stock phrases of web pages (cookie notices, copyright footers), in a
+  line of at most ``STOCK_WORDS`` words or making up ``STOCK_SHARE`` of a longer one.
+  A paragraph that only mentions such a phrase stays.
 
 Failing lines are removed.  A document is rejected if it loses more than
 ``max_lost`` of its word characters that way, if it has fewer than ``MIN_WORDS``
@@ -28,6 +30,8 @@ WINDOW = 5
 MIN_WORDS = 10
 MAX_REPEATED = 20
 MARK_SHARE = 0.125
+STOCK_WORDS = 25
+STOCK_SHARE = 0.2
 
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
@@ -83,7 +87,10 @@ def _line_passes(line: Column, stock: Column) -> Column:
     decorated = F.regexp_count(line, F.lit(MARK)) - 1 > F.length(line) * MARK_SHARE
     columns = bind(F.regexp_count(line, F.lit(SEPARATOR)),
                    lambda n: (n >= 2) & (n >= F.regexp_count(line, F.lit(WORD)) * 0.25))
-    return ~(decorated | columns | line.rlike(MENU_LINE) | (stock & line.rlike(BOILERPLATE_LINE)))
+    other = F.length(F.regexp_replace(line, BOILERPLATE_LINE, ""))
+    boilerplate = stock & line.rlike(BOILERPLATE_LINE) & (
+        (F.regexp_count(line, F.lit(WORD)) <= STOCK_WORDS) | (other <= F.length(line) * (1 - STOCK_SHARE)))
+    return ~(decorated | columns | line.rlike(MENU_LINE) | boilerplate)
 
 
 def judge_quality(docs: DataFrame, text_col: str = "text", keep: tuple[str, ...] = ("doc_id",),
