@@ -12,12 +12,11 @@ No link is lost, and no pair is compared without cause:
    connected through equal parts form a tile; equal sets count once.
 2. Bitmaps.  In a tile every set gets a hashed bitmap.  The number of bits in which
    two bitmaps differ bounds their overlap from above; most pairs end here.
-3. Exact check.  The sorted arrays of the remaining pairs are intersected, unless
-   links found before already connect the two.
+3. Exact check.  The sets of all remaining pairs are intersected, so that every link
+   is counted.  Exact copies weigh in by their number and are never paired.
 
-A tile too large for one task is split into blocks that all hold the same few hub
-documents.  What stays apart from the main component after that is compared with
-every block.  Memory is bounded by the size of a block.
+A tile too large for one task is split into blocks, and every two blocks meet in one
+task, which counts the links between them.  Memory is bounded by the size of two blocks.
 
 A null text or one without words has an empty set and links with nothing.  Every row
 counts as a document of its own, whether its id is null, repeated or unique: rows are
@@ -41,7 +40,6 @@ from cardguard.session import ensure_checkpoint_dir, new_work_dir, ship_package
 
 BAND_RATIO = 1.6
 BLOCK_SHINGLES = 4_000_000
-HUBS = 16
 # A shingle is common if COMMON of the texts that a task counts together hold it; the table
 # has at most COMMON_MOST, the most frequent ones.  It saves comparisons and changes no result.
 COMMON = 3
@@ -134,54 +132,76 @@ def part_keys(shingles: np.ndarray, common: np.ndarray, percent: int) -> list[np
 
 
 class Tile:
-    """Sets of one tile or block, and which of them are connected so far."""
+    """The sets of one task, each with its block and the number of documents that have it."""
 
-    def __init__(self, sets: list[np.ndarray], groups: np.ndarray, percent: int):
+    def __init__(self, sets: list[np.ndarray], blocks: np.ndarray, copies: np.ndarray, across: bool, percent: int):
         order = np.argsort([len(s) for s in sets], kind="stable")
-        self.order, self.sets, self.groups, self.percent = order, [sets[i] for i in order], groups[order], percent
-        self.sizes = np.array([len(s) for s in self.sets], dtype=np.int64)
+        self.order, self.blocks, self.copies = order, blocks[order], copies[order]
+        self.across, self.percent = across, percent
+        sets = [sets[i] for i in order]
+        self.sizes = np.array([len(s) for s in sets], dtype=np.int64)
         bits = 1 << int(np.clip(math.ceil(math.log2(4 * max(self.sizes.max(), 1))), 9, 14))
         self.maps = np.zeros((len(sets), bits // 64), dtype=np.uint64)
-        for row, s in zip(self.maps, self.sets, strict=True):
+        for row, s in zip(self.maps, sets, strict=True):
             bit = s & np.uint64(bits - 1)
             np.bitwise_or.at(row, (bit >> np.uint64(6)).astype(np.int64), np.uint64(1) << (bit & np.uint64(63)))
+        found, numbers = np.unique(np.concatenate(sets), return_inverse=True)
+        self.sets = np.split(numbers.astype(np.int32), np.cumsum(self.sizes)[:-1])
+        self.held = np.zeros(len(found), dtype=bool)
 
     def reaches(self, overlap: np.ndarray, total: np.ndarray) -> np.ndarray:
         return 100 * overlap >= self.percent * (total - overlap)
 
-    def links(self) -> Iterator[tuple[int, int]]:
-        """Verified links that connect all linked sets, as positions in the given order."""
+    def overlaps(self, near: np.ndarray, i: int) -> np.ndarray:
+        """Number of elements that each of the sets ``near`` shares with set ``i``."""
+        self.held[self.sets[i]] = True
+        shared = self.held[np.concatenate([self.sets[j] for j in near.tolist()])]
+        self.held[self.sets[i]] = False
+        starts = np.cumsum(self.sizes[near]) - self.sizes[near]
+        return np.add.reduceat(shared, starts, dtype=np.int64)
+
+    def links(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The linked sets, one set of the component of each, and the documents each links to.
+
+        Sets are positions in the given order.  In a tile ``across`` two blocks only
+        links between them count; those within a block are found where it stands alone.
+        """
+        groups, n = np.arange(len(self.sets)), np.zeros(len(self.sets), dtype=np.int64)
         for i in range(1, len(self.sets)):
-            low = int(np.searchsorted(self.sizes, -(-self.percent * self.sizes[i] // 100)))
-            near = low + np.flatnonzero(self.groups[low:i] != self.groups[i])
-            if not len(near):
-                continue
+            near = np.arange(int(np.searchsorted(self.sizes, -(-self.percent * self.sizes[i] // 100))), i)
+            if self.across:
+                near = near[self.blocks[near] != self.blocks[i]]
             total = self.sizes[near] + self.sizes[i]
             differ = np.bitwise_count(self.maps[near] ^ self.maps[i]).sum(axis=1, dtype=np.int64)
-            bound = (total - differ) // 2
-            near, bound = near[self.reaches(bound, total)], bound[self.reaches(bound, total)]
-            for j in near[np.argsort(-bound, kind="stable")].tolist():
-                if self.groups[j] == self.groups[i]:
-                    continue
-                a, b = self.sets[j], self.sets[i]
-                at = np.searchsorted(b, a)
-                overlap = int((b[np.minimum(at, len(b) - 1)] == a).sum())
-                if self.reaches(overlap, len(a) + len(b)):
-                    self.groups[self.groups == self.groups[j]] = self.groups[i]
-                    yield int(self.order[j]), int(self.order[i])
+            possible = self.reaches((total - differ) // 2, total)
+            near, total = near[possible], total[possible]
+            if not len(near):
+                continue
+            near = near[self.reaches(self.overlaps(near, i), total)]
+            n[near] += self.copies[i]
+            n[i] += self.copies[near].sum()
+            joined = np.unique(groups[near])
+            if len(joined):
+                groups[np.isin(groups, joined)] = joined[0]
+                groups[i] = joined[0]
+        linked = np.flatnonzero(n)
+        return self.order[linked], self.order[groups[linked]], n[linked]
 
 
 def _tile_links(rows: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links (a, b) found among rows (tile, key, text, label); equal labels are connected already."""
+    """Rows (a, b, n) from rows (cluster, tile, across, block, key, text, copies).
+
+    Set ``a`` links to ``n`` documents with other sets of the tile, and these connect it to ``b``.
+    """
 
     def compare(table: pa.Table) -> pa.Table:
-        keys = table.column("key").combine_chunks()
+        keys = table.column("key").to_numpy()
         sets = [s for chunk in table.column("text").chunks for s in shingle_sets(chunk, width)]
-        labels = np.unique(table.column("label").to_numpy(), return_inverse=True)[1]
-        pairs = np.array(list(Tile(sets, labels, percent).links()), dtype=np.int64).reshape(-1, 2)
-        return pa.table({"a": keys.take(pa.array(pairs[:, 0])), "b": keys.take(pa.array(pairs[:, 1]))})
+        a, b, n = Tile(sets, table.column("block").to_numpy(), table.column("copies").to_numpy(),
+                       table.column("across")[0].as_py(), percent).links()
+        return pa.table({"a": keys[a], "b": keys[b], "n": n})
 
-    return rows.groupBy("cluster", "tile").applyInArrow(compare, "a long, b long")
+    return rows.groupBy("cluster", "tile").applyInArrow(compare, "a long, b long, n long")
 
 
 def _keyed(docs: DataFrame, *columns: str | Column) -> DataFrame:
@@ -254,21 +274,24 @@ def _meetings(docs: DataFrame, width: int, percent: int) -> DataFrame:
     return rows.select(F.col("h1").alias("a"), least.alias("b")).filter("a <> b").distinct()
 
 
-def _blocks(members: DataFrame) -> DataFrame:
-    """Add ``block``, ``blocks`` and ``hub`` to members (cluster, key, n_shingles)."""
-    large = members.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"),
-                                           F.count("*").alias("size")).filter("blocks > 1")
-    rows = members.join(large, "cluster", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
-    place = F.pmod(F.xxhash64("key"), F.lit(1 << 40))
-    return rows.select("cluster", "key", "blocks", F.pmod(F.xxhash64("key", F.lit(1)), "blocks").alias("block"),
-                       F.coalesce(place < F.lit(float(HUBS << 40)) / F.col("size"), F.lit(False)).alias("hub"))
+def _tiles(members: DataFrame) -> DataFrame:
+    """Deal members (cluster, key, n_shingles, copies) to tiles: one for each block and each two blocks."""
+    half = BLOCK_SHINGLES / 2
+    large = members.groupBy("cluster").agg(F.sum("n_shingles").alias("size")).filter(
+        F.col("size") > BLOCK_SHINGLES).select("cluster", F.ceil(F.col("size") / half).alias("blocks"))
+    rows = members.join(large, "cluster", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1))).withColumn(
+        "block", F.pmod(F.xxhash64("key"), "blocks"))
+    tiles = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda other: F.struct(
+        (F.least("block", other) * F.col("blocks") + F.greatest("block", other)).alias("tile"),
+        (F.col("block") != other).alias("across")))
+    return rows.select("cluster", "key", "copies", "block", F.inline(tiles))
 
 
 def _linked(rows: DataFrame, width: int, percent: int) -> DataFrame:
     """Group the stored rows (key, id, text) connected by links.
 
-    Returns key, id, n_shingles and ``least``: the id and key of the component's first
-    row, by id with nulls last, then by key.
+    Returns key, id, n_shingles, n_links and ``least``: the id and key of the component's
+    first row, by id with nulls last, then by key.
     """
     spark = rows.sparkSession
     ship_package(spark)
@@ -278,55 +301,30 @@ def _linked(rows: DataFrame, width: int, percent: int) -> DataFrame:
     measured = _measured(rows, width).checkpoint()
     rank = F.struct(F.isnull("id").alias("nameless"), "id", "key")
     classes = measured.filter("n_shingles > 0").groupBy("n_shingles", "h1", "h2").agg(
-        F.min(rank).alias("first")).withColumn("node", F.col("first.key"))
+        F.min(rank).alias("first"), F.count("*").alias("copies")).withColumn("node", F.col("first.key"))
     clusters = components(_meetings(texts, width, percent)).withColumnsRenamed({"node": "h1", "label": "cluster"})
-    members = _blocks(classes.join(clusters, "h1").select(
-        "cluster", F.col("node").alias("key"), "n_shingles")).checkpoint()
-
-    everywhere = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
-    tiles = members.select("cluster", "key", F.explode(F.when(F.col("hub"), everywhere).otherwise(
-        F.array("block"))).alias("tile"), F.xxhash64("key").alias("label"))
-    links = _tile_links(texts.join(tiles, "key"), width, percent).checkpoint()
+    members = classes.join(clusters, "h1").select("cluster", F.col("node").alias("key"), "n_shingles", "copies")
+    links = _tile_links(texts.join(_tiles(members.checkpoint()), "key"), width, percent).checkpoint()
 
-    split = members.filter("blocks > 1")
-    if not split.isEmpty():
-        links = links.union(_links_between_blocks(texts, split, links, width, percent))
     groups = components(links).checkpoint()
     least = classes.join(groups, "node").groupBy("label").agg(F.min("first").alias("least"))
-    groups = groups.join(least, "label").select("node", "least")
+    others = links.groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("others"))
+    groups = groups.join(least, "label").join(others, "node").select("node", "least", "others")
+    n_links = F.coalesce(F.col("copies") - 1, F.lit(0)) + F.coalesce("others", F.lit(0))
     return measured.join(classes, ["n_shingles", "h1", "h2"], "left").join(groups, "node", "left").select(
-        "key", "id", "n_shingles", F.coalesce("least", "first", rank).alias("least"))
+        "key", "id", "n_shingles", n_links.alias("n_links"), F.coalesce("least", "first", rank).alias("least"))
 
 
 def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 4,
                    percent: int = 85) -> DataFrame:
     """Group documents connected by links; one row per input row.
 
-    Returns the id, n_shingles (size of its set) and component_id, the least id that
-    links reach from it.
+    Returns the id, n_shingles (size of its set), component_id, the least id that links
+    reach from it, and n_links, the number of other documents it links to.
     """
     rows = _keyed(docs, F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     return _linked(rows, width, percent).select(
-        F.col("id").alias(id_col), "n_shingles", F.col("least.id").alias("component_id"))
-
-
-def _links_between_blocks(docs: DataFrame, members: DataFrame, links: DataFrame, width: int,
-                          percent: int) -> DataFrame:
-    """Compare what is not in the main component of its cluster with all blocks of the cluster."""
-    groups = components(links).withColumnRenamed("node", "key")
-    labelled = members.join(groups, "key", "left").withColumn("label", F.coalesce("label", "key"))
-    main = labelled.groupBy("cluster", "label").count().groupBy("cluster").agg(
-        F.max_by("label", F.struct("count", "label")).alias("main"))
-    labelled = labelled.join(main, "cluster").withColumn("apart", F.col("label") != F.col("main")).checkpoint()
-    guests = labelled.filter("apart").groupBy("cluster").agg(
-        F.ceil(F.count("*") / 1024).alias("chunks"))
-    placed = labelled.join(guests, "cluster").withColumn("chunk", F.pmod(F.xxhash64("key", F.lit(2)), "chunks"))
-    to = lambda n: F.sequence(F.lit(0).cast("long"), F.col(n) - 1)
-    own = F.transform(to("chunks"), lambda c: F.col("block") * F.col("chunks") + c)
-    visits = F.transform(to("blocks"), lambda b: b * F.col("chunks") + F.col("chunk"))
-    tiles = placed.select("cluster", "key", F.xxhash64("label").alias("label"), F.explode(
-        F.when(F.col("apart"), F.array_union(own, visits)).otherwise(own)).alias("tile"))
-    return _tile_links(docs.join(tiles, "key"), width, percent)
+        F.col("id").alias(id_col), "n_shingles", F.col("least.id").alias("component_id"), "n_links")
 
 
 def near_duplicate_survivors(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,

@@ -32,3 +32,10 @@ def components(texts, width, percent):
                     low, high = sorted((label[a], label[b]))
                     label = {i: low if x == high else x for i, x in label.items()}
     return label
+
+
+def link_counts(texts, width, percent):
+    """Number of other texts that each one links to, comparing all pairs."""
+    sets = {i: shingles(t, width) for i, t in texts.items()}
+    linked = lambda a, b: a and b and 100 * len(a & b) >= percent * len(a | b)
+    return {i: sum(bool(linked(s, other)) for j, other in sets.items() if j != i) for i, s in sets.items()}

@@ -2,8 +2,9 @@
 
 import random
 
+import numpy as np
 import pytest
-from brute import components, shingles
+from brute import components, link_counts, shingles
 
 from cardguard.llm import jaccard
 
@@ -33,6 +34,7 @@ def test_components_equal_brute_force(make_docs, texts, width, percent):
     got = jaccard.link_documents(make_docs(texts.items()), width=width, percent=percent).collect()
     expected = components(texts, width, percent)
     assert {r.doc_id: r.component_id for r in got} == expected
+    assert {r.doc_id: r.n_links for r in got} == link_counts(texts, width, percent)
     assert {r.doc_id: r.n_shingles for r in got} == {i: len(shingles(t, width)) for i, t in texts.items()}
 
 
@@ -41,9 +43,17 @@ def test_a_split_tile_gives_the_same_components(make_docs, texts, monkeypatch):
     base = [f"w{i}" for i in range(120)]
     copies = {i: " ".join(edited(base, rng.choice((0.01, 0.03, 0.05)), rng)) for i in range(150)}
     monkeypatch.setattr(jaccard, "BLOCK_SHINGLES", 3000)
-    monkeypatch.setattr(jaccard, "HUBS", 3)
+    copies |= {150 + i: copies[i] for i in range(5)}
     got = jaccard.link_documents(make_docs(copies.items())).collect()
     assert {r.doc_id: r.component_id for r in got} == components(copies, 4, 85)
+    assert {r.doc_id: r.n_links for r in got} == link_counts(copies, 4, 85)
+
+
+def test_a_tile_across_blocks_leaves_links_within_a_block_out():
+    sets = [np.arange(k, 100, dtype=np.uint64) for k in range(4)]
+    n = lambda blocks, across: jaccard.Tile(sets, np.array(blocks), np.array([1, 1, 1, 5]), across, 85).links()[2].tolist()
+    assert sorted(n([0, 0, 0, 0], False)) == [3, 7, 7, 7] and n([0, 0, 0, 0], True) == []
+    assert sorted(n([0, 0, 0, 1], True)) == [3, 5, 5, 5]
 
 
 def test_survivors_keep_their_columns_and_empty_texts(make_docs):
