@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardguard.llm import (
-    jaccard, language, licenses, mixing, neighbours, packing, quality, scoring, secrets, urls,
+    html_text, jaccard, language, licenses, mixing, neighbours, packing, quality, scoring, secrets, urls,
 )
 
 
@@ -34,6 +34,11 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return urls.filter_urls(_table(spark, tables_dir, "pages"))
 
 
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article of every page, without menus, adverts and other templates."""
+    return html_text.extract_text(_table(spark, tables_dir, "pages"))
+
+
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that a weighted mix of the sources takes from each document."""
     return mixing.draw_sizes(_table(spark, tables_dir, "documents"))
