@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cardguard.functions.columns import midnight, seconds_between
 from cardguard.operators import facts as facts_ops
-from cardguard.operators import quality, scd
+from cardguard.operators import backfill, quality, scd
 from cardguard.operators.graph import linked_groups
 from cardguard.operators.sequences import running_max, with_neighbors
 from cardguard.plans import literal, rules
@@ -30,6 +30,7 @@ from cardguard.sources.tables import BankTables
 
 RUN_DATE = dt.date(2024, 3, 8)
 REPORT_DT = dt.datetime(2024, 3, 9)
+MISSED_DATES = tuple(dt.date(2024, 2, 28) + dt.timedelta(days=i) for i in range(5))
 AS_OF_DEFAULT = dt.datetime(2024, 3, 5, 12, 0, 0)
 
 
@@ -150,6 +151,27 @@ def history_integrity_check(spark, tables_dir):
     return out
 
 
+def backfill_snapshots(spark, tables_dir, missed=MISSED_DATES):
+    """Repair histories built without the snapshots of some days; returns the versions that change.
+
+    The histories before and after are written side by side in a new folder.
+    """
+    wh = warehouse(spark, tables_dir)
+    folder = new_work_dir(spark, "backfill")
+    late = F.col("snapshot_date").isin(list(missed))
+    out = None
+    for spec in DIMENSIONS:
+        staged = wh.snapshots(spec)
+        path = f"{folder}/{spec.history_table}"
+        scd.history_from_snapshots(staged.filter(~late), spec).write.parquet(f"{path}/before")
+        before = spark.read.parquet(f"{path}/before")
+        days = staged.filter(~late).select("snapshot_date").distinct()
+        backfill.repair_history(before, days, staged.filter(late), spec).write.parquet(f"{path}/after")
+        changes = backfill.changed_versions(before, spark.read.parquet(f"{path}/after"), spec)
+        out = changes if out is None else out.unionByName(changes)
+    return out
+
+
 def terminal_city_changes(spark, tables_dir):
     h = warehouse(spark, tables_dir).history(TERMINALS)
     return quality.column_changes(h, "terminal_id", "terminal_city", "city")

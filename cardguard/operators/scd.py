@@ -149,7 +149,7 @@ def _version(start: Column, deleted: int, created: Column, spec: DimensionSpec)
                     created.alias("created_on"), *[F.col(c) for c in spec.tracked])
 
 
-def _close_versions(versions: DataFrame, spec: DimensionSpec) -> DataFrame:
+def close_versions(versions: DataFrame, spec: DimensionSpec) -> DataFrame:
     w = Window.partitionBy(spec.key).orderBy("effective_from")
     end = F.coalesce(one_second_before(F.lead("effective_from").over(w)), ts_literal(OPEN_END))
     return versions.select(spec.key, *spec.tracked, "deleted_flg", "effective_from",
@@ -176,7 +176,7 @@ def history_from_snapshots(staged: DataFrame, spec: DimensionSpec) -> DataFrame:
     )
     versions = seq.select(spec.key, F.explode(F.filter(events, lambda e: e.isNotNull()))
                           .alias("_e")).select(spec.key, "_e.*")
-    return _close_versions(versions, spec)
+    return close_versions(versions, spec)
 
 
 def snapshot_diff(staged: DataFrame, spec: DimensionSpec) -> DataFrame:

@@ -16,7 +16,7 @@ is within ``broadcast_limit`` (otherwise it is joined by shuffle).
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -134,3 +134,25 @@ def running_max(df: DataFrame, key: str, order: Sequence, value: Column | str, o
                             .rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"))
     joined = local.join(carry, [key, "_bucket"], "left")
     return joined.select(*base, F.greatest("_local", "_carry").alias(out))
+
+
+def running_totals(df: DataFrame, key: str, time_col: str, totals: dict[str, Callable], hot: HotKeys | None = None,
+                   bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Replace each column in ``totals`` by its total over the key's rows up to the same time.
+
+    ``totals`` maps a column to ``F.sum`` or ``F.max``.  Rows of equal time see each other.
+    A hot key's buckets are totalled on their own, each from what the earlier ones come to.
+    """
+    rest = [c for c in df.columns if c not in totals]
+    upto = lambda *keys: Window.partitionBy(*keys).orderBy(time_col).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    if hot is None or hot.empty:
+        return df.select(*rest, *[total(c).over(upto(key)).alias(c) for c, total in totals.items()])
+    rows = _bucketed(df, key, time_col, hot, bucket_seconds)
+    earlier = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (rows.filter("_hot").groupBy(key, "_bucket").agg(*[total(c).alias(c) for c, total in totals.items()])
+               .select(key, "_bucket", *[total(c).over(earlier).alias(f"_before_{c}") for c, total in totals.items()]))
+    local = rows.select(*rest, "_bucket", *[total(c).over(upto(key, "_bucket")).alias(c) for c, total in totals.items()])
+    joined = local.join(carried, [key, "_bucket"], "left")
+    both = {c: F.greatest(F.col(c), F.col(f"_before_{c}")) if total is F.max
+            else F.col(c) + F.coalesce(F.col(f"_before_{c}"), F.lit(0)) for c, total in totals.items()}
+    return joined.select(*rest, *[column.alias(c) for c, column in both.items()])

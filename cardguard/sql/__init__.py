@@ -2,10 +2,12 @@
 
 These are independent statements of the results over the delivered tables
 (registered as views under their own names), used to test the Spark jobs.
+``{{name}}`` in a statement stands for the rows of another one.
 """
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 
@@ -15,4 +17,5 @@ def names() -> list[str]:
 
 
 def load(name: str) -> str:
-    return resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    text = resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    return re.sub(r"\{\{(\w+)\}\}", lambda other: f"({load(other[1])})", text)
