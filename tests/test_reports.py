@@ -25,7 +25,7 @@ def test_pipeline_equals_replay_and_reruns_are_idempotent(spark, small):
     p = DeliveryPipeline(BankTables(spark, small), new_work_dir(spark, "test-pipeline"))
     p.run_pending(limit=3)
     p.run_delivery(dates[2])          # a repeated run of the last delivery adds nothing
-    p.load_dimensions(dates[3])       # a run stopped after its dimension and fact writes ...
+    p.load_dimensions(dates[3], p.stage(dates[3]))       # a run stopped after its dimension and fact writes ...
     p.load_facts(dates[3])
     assert p.pending()[0] == dates[3]
     p.run_pending()                   # ... is simply run again
