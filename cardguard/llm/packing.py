@@ -15,10 +15,11 @@ packed one by one.  No shuffle, and no state but the open sequences.
 
 from __future__ import annotations
 
-import base64
+import json
 import os
+import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -34,16 +35,39 @@ CLASSES = 32
 EMIT = 4096
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-SPECIAL = "<|endoftext|>"
 
 
-def load_encoder(path: str):
-    """A byte-pair encoder from a file of ranks; its special token follows the last rank."""
+# The fast encoder gives up on very long runs of white space; texts with such a run take the tokenizer itself.
+LONG_RUN = re.compile(r"\s{10000}")
+
+
+def byte_letters() -> dict[str, int]:
+    """The letters that stand for the 256 bytes in a byte-level vocabulary: printable ones for
+    themselves, the others in order from U+0100."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
+def load_encoder(path: str) -> Callable[[str], list[int]]:
+    """Token ids of a text, by a byte-level vocabulary file of the tokenizers library."""
     import tiktoken
+    from tokenizers import Tokenizer
+
+    with open(path, encoding="utf-8") as file:
+        vocabulary = json.load(file)
+    letters = byte_letters()
+    special = {t["content"]: t["id"] for t in vocabulary["added_tokens"]}
+    ranks = {bytes(letters[c] for c in token): rank for token, rank in vocabulary["model"]["vocab"].items() if token not in special}
+    fast = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+    exact = Tokenizer.from_file(path)
+
+    def encode(text: str) -> list[int]:
+        if len(text) >= 10000 and LONG_RUN.search(text):
+            return exact.encode(text, add_special_tokens=False).ids
+        return fast.encode(text, allowed_special="all")
 
-    with open(path, "rb") as file:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={SPECIAL: len(ranks)})
+    return encode
 
 
 def cut_lengths(tokens: int, capacity: int) -> list[int]:
@@ -108,8 +132,8 @@ def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """Tokenize and pack; one row per piece.
 
     Returns the id, start, length, ids (binary, little-endian unsigned 32-bit),
-    doc_tokens, sequence_id and offset.  ``vocabulary`` is a file of byte-pair ranks
-    that every worker can read, by default byte_bpe_50k.tiktoken in TOKENIZER_DIR.
+    doc_tokens, sequence_id and offset.  ``vocabulary`` is a byte-level vocabulary file
+    that every worker can read, by default byte_bpe_50k.json in TOKENIZER_DIR.
     """
     ship_package(docs.sparkSession)
     schema = T.StructType([
@@ -119,7 +143,7 @@ def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         T.StructField("offset", T.LongType())])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = load_encoder(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+        encode = load_encoder(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
         sequences = Sequences(capacity, TaskContext.get().partitionId() << 40)
         kind = None
 
@@ -133,7 +157,7 @@ def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         for batch in batches:
             kind = batch.column(0).type
             for row, text in zip(batch.column(0), batch.column(1), strict=True):
-                tokens = np.array([*encoder.encode(text.as_py() or "", allowed_special="all"), END], dtype="<u4")
+                tokens = np.array([*encode(text.as_py() or ""), END], dtype="<u4")
                 start, key = 0, row.as_py()
                 for length in cut_lengths(len(tokens), capacity):
                     sequences.add((key, start, length, tokens[start:start + length].tobytes(), len(tokens)))
