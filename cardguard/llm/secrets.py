@@ -2,9 +2,9 @@
 
 Three known forms are found by pattern: ``assign`` (a value given to a password,
 token or key), ``access`` (cloud access key ids) and ``hex`` (long hex digests).
-Any other long unbroken string is tested for randomness.  Its characters tell the
-encoding (hex, base32 or base64); then three statistics are compared with what
-ordinary writing in that alphabet shows:
+Any other long unbroken string of letters and digits, or of letters in changing case,
+is tested for randomness.  Its characters tell the encoding (hex, base32 or base64);
+then three statistics are compared with what ordinary writing in that alphabet shows:
 
 * chi-squared distance from uniform use of the alphabet, which writing exceeds;
 * runs: how often case or kind changes between neighbours, rare in writing;
@@ -32,6 +32,8 @@ ACCESS = "AKIA[A-Z0-9]{12,}"
 HEX = "[0-9a-f]{32,}"
 CANDIDATE = "[A-Za-z0-9+/_=-]{20,}"
 MIN_VALUE = 8
+# Letters without digits are tested too if their case keeps changing, and not only at the start of words.
+CHANGING_CASE, INNER_CAPITAL = "(?:[a-z]+[A-Z]+){3}", "[A-Z](?![a-z])"
 
 FDR = 0.001
 # Ordinary writing: chance that two characters agree, by alphabet size; share of
@@ -101,7 +103,8 @@ def _writing_p(token: Column) -> Column:
 def _random(text: Column, known: Column) -> Column:
     """Spans of random strings that touch no known secret."""
     apart = lambda s: ~F.exists(known, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))
-    mixed = lambda s: s["text"].rlike("[0-9]") & s["text"].rlike("[A-Za-z]")
+    mixed = lambda s: (s["text"].rlike("[0-9]") & s["text"].rlike("[A-Za-z]")) | (
+        s["text"].rlike(CHANGING_CASE) & s["text"].rlike(INNER_CAPITAL))
     tested = F.transform(F.filter(match_spans(text, F.lit(CANDIDATE)), lambda s: mixed(s) & apart(s)),
                          lambda s: F.struct(_writing_p(s["text"]).alias("p"), s["start"].alias("start"),
                                             s["end"].alias("end")))
