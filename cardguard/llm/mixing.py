@@ -31,6 +31,8 @@ from cardguard.session import ensure_checkpoint_dir
 
 WEIGHTS = (5, 2, 1)
 MAX_PASSES = 3
+# Share of its target that a source may miss so that the document at its end stays whole.
+MAX_MISS = 0.01
 
 PLAN = T.StructType([
     T.StructField("m_source", T.StringType()), T.StructField("m_block", T.IntegerType()),
@@ -162,9 +164,10 @@ def mix_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                   seed: int = 1, shards: int = 64, **options) -> DataFrame:
     """The mixed documents themselves, with the columns of ``docs``.
 
-    A document stands once for each pass that takes it; the one document per source
-    where the target is met keeps only the words drawn.  Output partitions hold whole
-    shards, in random order within each.
+    A document stands once for each pass that takes it.  The one document per source at
+    which the target is met is taken or left whole, whichever is nearer.  It is cut to the
+    words drawn only if the source would else miss its target by more than MAX_MISS of it.
+    Output partitions hold whole shards, in random order within each.
     """
     names = {name: f"d_{i}" for i, name in enumerate(docs.columns)}  # free of clashes with the columns added
     rows = docs.withColumnsRenamed(names)
@@ -173,8 +176,10 @@ def mix_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     drawn = _draws(sized, *mix_plan(sized.select("m_source", "m_size", "m_hash"), seed=seed, shards=shards, **options))
     start = F.array_join(F.slice(F.regexp_extract_all(body, F.lit(r"\s*+\S++"), F.lit(0)), F.lit(1),
                                  F.col("give.words").cast("int")), "")
-    return drawn.select("*", F.posexplode("passes").alias("nth", "give")).withColumns({
-        names[text_col]: F.when(F.col("give.words") < F.col("m_size"), start).otherwise(body),
+    words, size = F.col("give.words"), F.col("m_size")
+    cut = F.least(words, size - words) > MAX_MISS * F.col("target")
+    return drawn.select("*", F.posexplode("passes").alias("nth", "give")).filter(cut | (2 * words >= size)).withColumns({
+        names[text_col]: F.when(cut, start).otherwise(body),
         "m_shard": F.col("give.shard"), "m_at": F.xxhash64("m_hash", "nth"),
     }).repartition(shards, "m_shard").sortWithinPartitions("m_shard", "m_at").select(
         *[F.col(new).alias(name) for name, new in names.items()])

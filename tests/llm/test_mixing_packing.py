@@ -47,10 +47,33 @@ def test_mixed_documents_hold_the_words_drawn(spark):
     mixed = mixing.mix_documents(docs, blocks=8, shards=4)
     assert mixed.columns == docs.columns
     words = F.coalesce(F.size(F.filter(F.split("text", r"\s+"), lambda w: w != "")), F.lit(0))
-    assert mixed.agg(F.sum(words)).first()[0] == drawn.agg(F.sum("taken")).first()[0]
+    total = drawn.agg(F.sum("taken")).first()[0]
+    assert abs(mixed.agg(F.sum(words)).first()[0] - total) <= mixing.MAX_MISS * total
     assert mixing.draw_sizes(docs.limit(0)).count() == 0 and mixing.mix_documents(docs.limit(0)).count() == 0
 
 
+def test_a_document_at_the_target_stays_whole(spark):
+    texts = {i: "w " * (20 + i * 37 % 400) for i in range(3000)}
+    docs = spark.createDataFrame([(i, t, "abc"[i % 3]) for i, t in texts.items()], "doc_id long, text string, source string")
+    mixed, taken = mixing.mix_documents(docs, blocks=64).collect(), defaultdict(int)
+    for r in mixed:
+        assert r.text == texts[r.doc_id]
+        taken[r.source] += len(r.text) // 2
+    for source, target in {r.source: r.target for r in mixing.draw_sizes(docs, blocks=64).join(
+            docs.select("doc_id", "source"), "doc_id").collect()}.items():
+        assert abs(taken[source] - target) <= 420 / 2
+
+
+def test_packing_long_runs_of_white_space(make_docs):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    for text in ("a" + " " * 2_000_000 + "b", "a" + "\n" * 1_000_000):
+        pieces = sorted(packing.pack_documents(make_docs([(1, text)])).collect(), key=lambda p: p.start)
+        ids = np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 0], dtype="<u4")
+        assert b"".join(p.ids for p in pieces) == ids.tobytes()
+
+
 ODD = [None, "", " ", "one", "word " * 5000, "x" * 3000, "é漢字😀\n\n\t  a's", "a <|endoftext|> b", "twice", "twice"]
 
 
