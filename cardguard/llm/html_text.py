@@ -235,14 +235,18 @@ def _texts_of_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             names=["row", "text", "n_chars"])
 
 
-def unimportant_parts(pages: DataFrame, min_pages: int = MIN_PAGES, min_importance: float = MIN_IMPORTANCE) -> DataFrame:
-    """Per site (host) the hashes of the tree's unimportant elements and texts.
+def site_trees(pages: DataFrame) -> DataFrame:
+    """The merged trees of all sites: how many pages (n) share each element's layout or text.
 
     ``pages`` holds host and html.  Everything is counted map-side first, so a site with
     most of the pages costs no task more than its tree's size.
     """
     parts = pages.filter("host <> '' and html is not null").mapInArrow(_parts_of_pages, f"host string, {PARTS}")
-    shared = parts.distinct().groupBy("host", "node", "is_text", "feature").agg(F.count("*").alias("n"))
+    return parts.distinct().groupBy("host", "node", "is_text", "feature").agg(F.count("*").alias("n"))
+
+
+def unimportant_parts(shared: DataFrame, min_pages: int = MIN_PAGES, min_importance: float = MIN_IMPORTANCE) -> DataFrame:
+    """Per site (host) the hashes of its tree's unimportant elements and texts."""
     # n equal pages out of m give the entropy log(n) / log(m); m comes from the node's layouts
     log_n = F.log(F.col("n").cast("double"))
     text, layout = F.col("is_text"), ~F.col("is_text")
@@ -262,15 +266,17 @@ def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html",
                  min_pages: int = MIN_PAGES, min_importance: float = MIN_IMPORTANCE) -> DataFrame:
     """The main text of every page: ``keep`` columns, text, n_chars (code points).
 
-    The sites' unimportant parts are written first, so that Spark knows their size and
-    sends them to all tasks only if they are small; else the pages are joined by site.
+    The trees are written first, as several steps read them, and so are their unimportant
+    parts: Spark then knows their size and sends them to all tasks only if they are small;
+    else the pages are joined by site.
     """
     spark = pages.sparkSession
     ship_package(spark)
     host: Column = address_parts(F.col(url_col))[0]
     read = pages.select(F.struct(*keep).alias("row"), F.coalesce(host, F.lit("")).alias("host"), F.col(html_col).alias("html"))
     folder = new_work_dir(spark, "site-trees")
-    unimportant_parts(read.select("host", "html"), min_pages, min_importance).write.parquet(folder)
+    site_trees(read.select("host", "html")).write.parquet(f"{folder}/trees")
+    unimportant_parts(spark.read.parquet(f"{folder}/trees"), min_pages, min_importance).write.parquet(f"{folder}/low")
     schema = read.select("row").schema.add("text", "string").add("n_chars", "long")
-    return read.join(spark.read.parquet(folder), "host", "left").select("row", "html", "low").mapInArrow(
+    return read.join(spark.read.parquet(f"{folder}/low"), "host", "left").select("row", "html", "low").mapInArrow(
         _texts_of_pages, schema).select("row.*", "text", "n_chars")
