@@ -269,7 +269,7 @@ def fraud_clients_summary(spark, tables_dir):
 
 def card_next_operation(spark, tables_dir):
     wh = warehouse(spark, tables_dir)
-    known = enriched_operations(wh).filter(F.col("terminal_city").isNotNull())
+    known = with_terminal_city(wh.facts, wh.history(TERMINALS)).filter(F.col("terminal_city").isNotNull())
     seq = with_neighbors(known, "card_num", rules.CARD_ORDER,
                          ["trans_id", "trans_date", "terminal_city"], leads=1,
                          hot=wh.hot_cards, time_col="trans_date")
@@ -295,7 +295,8 @@ def card_previous_operations(spark, tables_dir):
 
 
 def multi_city_cards(spark, tables_dir):
-    e = enriched_operations(warehouse(spark, tables_dir))
+    wh = warehouse(spark, tables_dir)
+    e = with_terminal_city(wh.facts, wh.history(TERMINALS))
     return (e.groupBy("card_num").agg(F.count_distinct("terminal_city").alias("n_cities"))
             .filter(F.col("n_cities") > 1))
 
@@ -355,7 +356,7 @@ def dormant_accounts(spark, tables_dir, at=dt.datetime(2024, 3, 8)):
     wh = warehouse(spark, tables_dir)
     accounts = _current(wh, ACCOUNTS, at).select("account_num", "client")
     cards = _current(wh, CARDS, at).select("card_num", "account_num")
-    used = wh.facts.select("card_num").distinct().withColumn("_used", F.lit(True))
+    used = wh.valid_lines.select("card_num").distinct().withColumn("_used", F.lit(True))
     per_account = (cards.join(used, "card_num", "left")
                    .groupBy("account_num")
                    .agg(F.max(F.coalesce("_used", F.lit(False))).alias("_any_used")))
@@ -408,7 +409,8 @@ def amount_quantiles_by_oper_type(spark, tables_dir):
 
 def approx_top_terminals(spark, tables_dir, min_share: float = 0.01):
     f = warehouse(spark, tables_dir).facts.filter(F.col("terminal").isNotNull())
-    counts = f.groupBy("terminal").agg(F.count(F.lit(1)).alias("_n"))
+    ensure_checkpoint_dir(spark)
+    counts = f.groupBy("terminal").agg(F.count(F.lit(1)).alias("_n")).checkpoint()
     # One total over the per-terminal counts (one row per terminal).
     total = counts.agg(F.sum("_n")).first()[0] or 0
     return (counts.filter(F.col("_n") >= F.lit(min_share * total))

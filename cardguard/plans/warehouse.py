@@ -58,6 +58,11 @@ class Warehouse:
         return feeds.read_blacklist(self.tables.blacklist_files)
 
     # -- facts -------------------------------------------------------------
+    @cached_property
+    def valid_lines(self) -> DataFrame:
+        """Valid transaction lines, copies included."""
+        return feeds.valid_transactions(feeds.parse_transaction_lines(spread(self.tables.txn_feed)))
+
     @cached_property
     def facts(self) -> DataFrame:
         """The transaction fact table with each operation's first delivery.
@@ -65,9 +70,7 @@ class Warehouse:
         Lines are not de-duplicated first: the aggregation over the seven
         operation columns collapses copies anyway, saving a shuffle.
         """
-        lines = spread(self.tables.txn_feed)
-        valid = feeds.valid_transactions(feeds.parse_transaction_lines(lines))
-        return facts_ops.operations_table(valid)
+        return facts_ops.operations_table(self.valid_lines)
 
     @cached_property
     def blacklist_facts(self) -> DataFrame:
