@@ -211,7 +211,7 @@ RULES = r"""
 1 | copyleft | copyleft | copyleft(?: licen[cs]e)?
 1 | proprietary | proprietary | proprietary (?:software )?licen[cs]e
 1 | proprietary | reserved | copyright .{1,80}? all rights reserved
-1 | permissive | reuse | free (?:for|to) (?:reuse|use) with attribution
+1 | permissive | attribution | free (?:for|to) (?:reuse|use) with attribution
 """
 
 
