@@ -3,8 +3,8 @@
 Two documents link when the Jaccard similarity of their sets reaches a threshold.
 No link is lost, and no pair is compared without cause:
 
-1. Tiles.  Set sizes fall into bands; a set visits the next band too if it can
-   still reach the threshold there.  Within a band, two linked sets differ in at
+1. Tiles.  Set sizes fall into bands; a set also visits each higher band in which it
+   can still reach the threshold.  Within a band, two linked sets differ in at
    most ``d`` elements.  Hashing the elements into more than ``d`` parts thus leaves
    some part equal in both, so only sets with an equal part need to meet.  Shingles
    that many documents share are left out of the parts first: that takes away no
@@ -103,16 +103,15 @@ def without(shingles: np.ndarray, common: np.ndarray) -> np.ndarray:
 
 
 def part_keys(shingles: np.ndarray, common: np.ndarray, percent: int) -> list[np.ndarray]:
-    """Keys of the parts of a set, in its own band and, if it may link there, the next.
+    """Keys of the parts of a set, in its own band and in each higher one where it may link.
 
     Parts hold the shingles that are not common.  A set left with many empty parts
     might share only those with its partners; it has the keys of its full parts too.
     """
     band = int(np.searchsorted(BANDS, len(shingles), side="right")) - 1
     rare, out = without(shingles, common), []
-    for b in (band, band + 1):
-        if b > band and 100 * len(shingles) < percent * BANDS[b]:
-            continue
+    highest = int(np.searchsorted(BANDS, 100 * len(shingles) // percent, side="right")) - 1
+    for b in range(band, highest + 1):
         parts, spare = band_parts(b, percent)
         for kind, chosen in enumerate((rare, shingles)):
             values = mix(chosen ^ SALT)

@@ -11,13 +11,14 @@ vectors.  Distances to the vectors found are exact.
 
 Lists that grow large, as when one vector is very common, are split over several
 tasks.  Vectors that are null, zero, or hold null or non-finite components take no
-part, nor do vectors whose length is not the table's most common one.  Rows that repeat
-an id and its vector count once.
+part.  Vectors of different lengths have no distance, so each length has an index of its
+own.  Rows that repeat an id and its vector count once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -135,7 +136,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, id_col: str = "vec_
 
     Returns query_id, rank (from 1), the neighbour's id and score, the Euclidean
     distance; nearest first, ties to the smaller id.  The lists are fitted on at most
-    ``sample`` vectors.
+    ``sample`` vectors of each length.
     """
     spark = vectors.sparkSession
     ship_package(spark)
@@ -143,14 +144,22 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, id_col: str = "vec_
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), is_query.alias("query"),
                           F.col(vector_col).cast("array<double>").alias("vector")).filter(
         F.col("id").isNotNull() & _usable(F.col("vector")))
-    lengths = rows.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
-    if lengths is None:
+    lengths = rows.groupBy(F.size("vector").alias("length")).agg(
+        F.count("*").alias("vectors"), F.count_if("query").alias("queries")).filter("queries > 0").collect()
+    found = [_search(rows.filter(F.size("vector") == n["length"]), n["vectors"], k, sample) for n in lengths]
+    if not found:
         return spark.createDataFrame([], f"query_id long, rank int, {id_col} long, score double")
-    rows = rows.filter(F.size("vector") == lengths["length"])
+    order = Window.partitionBy("query_id").orderBy("score", "id")
+    return reduce(DataFrame.union, found).distinct().withColumn("rank", F.row_number().over(order)).filter(
+        F.col("rank") <= k).select("query_id", "rank", F.col("id").alias(id_col), "score")
+
 
+def _search(rows: DataFrame, vectors: int, k: int, sample: int) -> DataFrame:
+    """Rows (query_id, id, score): the nearest in each list that a query searches, for vectors of one length."""
+    spark = rows.sparkSession
     fitted = rows.orderBy(F.xxhash64("id"), "id").limit(sample).select("vector").toArrow()
     points = _matrix(fitted.column("vector").combine_chunks())
-    per_list = max(LIST_SIZE * len(points) // lengths["count"], 8)
+    per_list = max(LIST_SIZE * len(points) // vectors, 8)
     graph = CentroidGraph(balanced_centroids(points, per_list, np.random.default_rng(1)))
 
     postings = _posted(rows.select("id", "vector"), graph, COPIES, COPY_RATIO, None, 0).checkpoint()
@@ -181,8 +190,5 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, id_col: str = "vec_
         return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()), strict=True)],
                         names=["query_id", "id", "score"])
 
-    found = probes.groupBy("list", "split").cogroup(postings.groupBy("list", "split")).applyInArrow(
+    return probes.groupBy("list", "split").cogroup(postings.groupBy("list", "split")).applyInArrow(
         measure, "query_id long, id long, score double")
-    order = Window.partitionBy("query_id").orderBy("score", "id")
-    return found.distinct().withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select(
-        "query_id", "rank", F.col("id").alias(id_col), "score")

@@ -38,6 +38,15 @@ def test_components_equal_brute_force(make_docs, texts, width, percent):
     assert {r.doc_id: r.n_shingles for r in got} == {i: len(shingles(t, width)) for i, t in texts.items()}
 
 
+@pytest.mark.parametrize("percent", [30, 50])
+def test_low_thresholds_link_sets_of_very_different_size(make_docs, percent):
+    numbered = lambda n: " ".join(f"w{i}" for i in range(n))
+    docs = {i: numbered(n) for i, n in enumerate((14, 23, 4, 8, 40, 75, 130))}
+    got = jaccard.link_documents(make_docs(docs.items()), percent=percent).collect()
+    assert {r.doc_id: r.component_id for r in got} == components(docs, 4, percent)
+    assert {r.doc_id: r.n_links for r in got} == link_counts(docs, 4, percent)
+
+
 def test_a_split_tile_gives_the_same_components(make_docs, texts, monkeypatch):
     rng = random.Random(9)
     base = [f"w{i}" for i in range(120)]

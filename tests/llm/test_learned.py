@@ -102,3 +102,11 @@ def test_neighbours_reach_the_recall_and_exact_distances(spark):
     assert hits >= 0.9 * 10 * len(found)
     few = neighbours.nearest_neighbours(table.limit(4), F.lit(True))
     assert few.count() == 12 and neighbours.nearest_neighbours(table.limit(0), F.lit(True)).count() == 0
+
+
+def test_vectors_of_each_length_are_searched_among_themselves(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(6)] + [(10 + i, [1.0, float(i), 2.0]) for i in range(3)] + [(20, [7.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = neighbours.nearest_neighbours(table, F.col("vec_id").isin(0, 10, 20), k=2).collect()
+    assert {(r.query_id, r["rank"], r.vec_id, r.score) for r in got} == {
+        (0, 1, 1, 1.0), (0, 2, 2, 2.0), (10, 1, 11, 1.0), (10, 2, 12, 2.0)}
