@@ -22,6 +22,7 @@ from cardguard.plans import literal, rules
 from cardguard.plans.pipeline import DeliveryPipeline
 from cardguard.plans.report import ReportRuns, report_diff
 from cardguard.plans.enrich import enrich, with_terminal_city
+from cardguard.plans.findings import find_hits
 from cardguard.plans.warehouse import Warehouse
 from cardguard.schemas import ACCOUNTS, CARDS, CLIENTS, DIMENSIONS, TERMINALS
 from cardguard.session import apply_defaults, ensure_checkpoint_dir, new_work_dir
@@ -232,18 +233,18 @@ def fraud_amount_probe(spark, tables_dir):
 
 
 def shared_enriched(wh: Warehouse, state_date=None) -> DataFrame:
-    """Enriched operations computed once for several consumers.
+    """Enriched operations computed once for jobs that read them all several times.
 
-    The four rules each read the enriched operations; a reliable checkpoint
-    (under the session's checkpoint directory) cuts the lineage so the joins
-    run once instead of once per rule.
+    A reliable checkpoint (under the session's checkpoint directory) cuts the
+    lineage so the joins run once.
     """
     ensure_checkpoint_dir(wh.spark)
     return enriched_operations(wh, state_date).checkpoint()
 
 
 def fraud_report_hits(wh: Warehouse) -> DataFrame:
-    return rules.all_hits(shared_enriched(wh), wh.blacklist_current, hot=wh.hot_cards)
+    return find_hits(wh.facts.drop("first_delivery"), {s.entity: wh.history(s) for s in DIMENSIONS},
+                     wh.blacklist_current, hot=wh.hot_cards)
 
 
 def fraud_report(spark, tables_dir, report_dt=REPORT_DT):

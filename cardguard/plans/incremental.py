@@ -1,66 +1,79 @@
-"""Which cards a report run must re-evaluate.
+"""Which operations a report run must judge.
 
-Run ``D`` builds the documented rules' rows over every stored operation, and
-only rows not yet in the report are appended.  The rows of an operation
-depend on: its card's sequence of operations (rules 3 and 4); the card,
-account, client and terminal versions seen at ``least(trans_date,
-midnight(D))``; and its passport's first listing date.  Between the previous
-run ``P`` and ``D`` these change only for:
+A run appends only findings that the report lacks, so an operation matters only if it may
+have a finding now that it did not have in the previous run ``P``.  That can happen to:
 
-* cards with operations first delivered after ``P`` (new neighbours);
-* cards with operations dated after midnight of ``P`` (the lookup point moves);
-* cards whose chain reaches a card, account or client key with a version
-  created after ``P`` (a new key's first version covers all earlier time);
-* cards with an operation at a terminal with a version created after ``P``;
-* cards whose client (any version) holds a passport first listed after ``P``.
+* an operation first delivered after ``P``, or dated after midnight of ``P`` (the moment at
+  which its card, client and terminal are looked up has moved);
+* an operation at a terminal that no workbook held before ``P``;
+* an operation of the same card up to an hour after one of these: it has a new neighbour,
+  and no rule looks back further;
+* an operation of a card whose own, account's or client's first version is newer than
+  ``P``: first versions cover all earlier time, while later ones start after ``P``;
+* an operation since the listing date of its client's passport, if that was listed after ``P``.
 
-Every other card's rows equal those of run ``P``, which the report already
-holds, so evaluating the rules over the affected cards alone appends exactly
-the same rows as a full evaluation.  The affected set is computed with
-semi-joins over the dimension histories and one filtered scan of the facts.
+The first three touch single hours of a card, so a card used every day costs its last
+hours and not its whole history.  The operations of the hour before are returned with
+them as neighbours.  Only the days concerned are read, apart from the search for operations
+of terminals, cards and clients that became known late.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardguard.functions.columns import midnight
+from cardguard.functions.columns import date_literal, midnight, seconds_between, ts_literal
+from cardguard.schemas import OPERATION_COLUMNS
 
+HOUR = 3600  # the longest time over which a rule looks back
 
-def affected_cards(facts: DataFrame, hist: dict, blacklist: DataFrame,
-                   prev: dt.date, d: dt.date) -> DataFrame:
-    """Distinct ``card_num`` whose report rows may differ between runs ``prev`` and ``d``.
 
-    ``facts`` and ``blacklist`` carry ``first_delivery``; ``hist`` maps
-    entity to its history with ``created_on`` (extra, later rows are ignored).
+def _late_cards(hist: dict, listed: DataFrame, new: dict) -> DataFrame:
+    """Rows (card_num, since): cards whose operations from day ``since`` on have other holder data than before."""
+    always = F.to_date("effective_from").alias("since")
+    clients = new["client"].select("client_id", always).union(
+        hist["client"].join(listed, "passport_num").select("client_id", "since"))
+    accounts = new["account"].select("account_num", always).union(
+        hist["account"].join(clients, F.col("client") == F.col("client_id")).select("account_num", "since"))
+    accounts = accounts.groupBy("account_num").agg(F.min("since").alias("since"))
+    cards = new["card"].select("card_num", always).union(
+        hist["card"].join(accounts, "account_num").select("card_num", "since"))
+    return cards.groupBy("card_num").agg(F.min("since").alias("since"))
+
+
+def due_operations(facts: DataFrame, hist: dict, blacklist: DataFrame, prev: dt.date, d: dt.date) -> DataFrame:
+    """Operations to judge in run ``d`` after run ``prev`` (``due`` is true) and their neighbours.
+
+    ``facts`` holds what is stored at run ``d``, with its ``trans_day``; ``blacklist`` carries
+    ``first_delivery``.  ``hist`` maps entity to its history with ``created_on``; versions
+    created after ``d`` are ignored.
     """
     p, day = F.lit(prev).cast("date"), F.lit(d).cast("date")
     known = {k: h.filter(F.col("created_on") <= day) for k, h in hist.items()}
-    fresh = {k: h.filter(F.col("created_on") > p) for k, h in known.items()}
-    stored = facts.filter(F.col("first_delivery") <= day)
+    new = {k: h.filter((F.col("created_on") > p) & (F.col("effective_from") < midnight("created_on")))
+           for k, h in known.items()}
+    hour = F.floor(seconds_between(ts_literal(dt.datetime(1970, 1, 1)), "trans_date") / HOUR)
 
-    moved = stored.filter((F.col("first_delivery") > p)
-                          | (F.col("trans_date") > midnight(p))).select("card_num")
+    moved = facts.filter((F.col("first_delivery") > p) | (F.col("trans_date") > midnight(p)))
+    terminals = new["terminal"].select(F.col("terminal_id").alias("terminal"))
+    located = facts.join(terminals, "terminal", "left_semi")
+    around = F.array(*[F.struct(F.lit(n).alias("step"), F.lit(n >= 0).alias("due")) for n in (-1, 0, 1)])
+    hours = (moved.select("card_num", "trans_date").union(located.select("card_num", "trans_date"))
+             .select("card_num", hour.alias("hour")).distinct()
+             .select("card_num", "hour", F.inline(around))
+             .groupBy("card_num", (F.col("hour") + F.col("step")).alias("hour")).agg(F.max("due").alias("due"))
+             .checkpoint())
+    on_day = F.date_add(date_literal("1970-01-01"), F.floor(F.col("hour") / 24).cast("int"))
+    days = [r["day"] for r in hours.select(on_day.alias("day")).distinct().collect()]  # one row per calendar day
+    columns = [*OPERATION_COLUMNS, "due"]
+    recent = facts.filter(F.col("trans_day").isin(days)).withColumn("hour", hour).join(
+        hours, ["card_num", "hour"]).select(*columns)
 
     listed = (blacklist.filter((F.col("first_delivery") > p) & (F.col("first_delivery") <= day))
-              .select("passport_num").distinct())
-    clients = (fresh["client"].select("client_id")
-               .unionByName(known["client"].join(listed, "passport_num", "left_semi")
-                            .select("client_id"))
-               .distinct())
-    accounts = (fresh["account"].select("account_num")
-                .unionByName(known["account"]
-                             .join(clients.withColumnRenamed("client_id", "client"), "client",
-                                   "left_semi")
-                             .select("account_num"))
-                .distinct())
-    cards = (fresh["card"].select("card_num")
-             .unionByName(known["card"].join(accounts, "account_num", "left_semi")
-                          .select("card_num")))
-    terminals = fresh["terminal"].select(F.col("terminal_id").alias("terminal")).distinct()
-    at_new_terminals = stored.join(terminals, "terminal", "left_semi").select("card_num")
-    return reduce(DataFrame.unionByName, [moved, cards, at_new_terminals]).distinct()
+              .groupBy("passport_num").agg(F.min("entry_dt").alias("since")))
+    late = facts.join(_late_cards(known, listed, new), "card_num").filter(
+        F.col("trans_day") >= F.date_sub("since", 1)).withColumn("due", F.col("trans_day") >= F.col("since")).select(*columns)
+    return recent.unionByName(late).groupBy(*OPERATION_COLUMNS).agg(F.max("due").alias("due"))

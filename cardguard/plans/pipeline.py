@@ -10,8 +10,8 @@ Per delivery ``D`` (in date order, each once):
 3. read the delivery's files, validate every line, write the quarantine of
    ``D`` to a folder of its own and append unseen operations and blacklist listings (anti joins, so a retried
    run adds nothing), facts partitioned by operation day;
-4. evaluate the documented rules over all stored operations and append new
-   findings to the report, partitioned by report day;
+4. apply the documented rules to the operations that may have new findings and
+   append those to the report, partitioned by report day;
 5. stamp the load metadata; 6. record ``D`` as processed, last.
 
 A run that stops anywhere can be rerun: folders of ``D`` are overwritten,
@@ -33,8 +33,8 @@ from cardguard.operators import facts as facts_ops
 from cardguard.operators import quality, scd
 from cardguard.operators.sequences import DEFAULT_HOT_KEY_ROWS, find_hot_keys
 from cardguard.plans import rules
-from cardguard.plans.enrich import enrich
-from cardguard.plans.incremental import affected_cards
+from cardguard.plans.findings import find_hits
+from cardguard.plans.incremental import due_operations
 from cardguard.plans.report import append_report, report_time
 from cardguard.schemas import (ACCOUNTS, CARDS, CLIENTS, DIMENSIONS, METADATA_START,
                                OPERATION_COLUMNS, PERSISTENT_TABLES, TERMINALS, DimensionSpec)
@@ -212,25 +212,20 @@ class DeliveryPipeline:
     def report(self, d: dt.date) -> None:
         """Append run ``d``'s new findings.
 
-        After the first run only cards whose rows may have changed since the
-        previous run are re-evaluated; the rest are already in the report.
+        After the first run only operations that may have findings which the previous
+        run had not are judged; the rest are already in the report.
         """
-        facts = self.read("DWH_FACT_TRANSACTIONS").drop("trans_day")
-        hist = {s.entity: self.spark.read.parquet(self.delivery_path(s.history_table, d))
-                for s in (CARDS, ACCOUNTS, CLIENTS, TERMINALS)}
+        ensure_checkpoint_dir(self.spark)
+        facts = self.read("DWH_FACT_TRANSACTIONS")
+        hist = {s.entity: self.spark.read.parquet(self.delivery_path(s.history_table, d)) for s in DIMENSIONS}
         listings = self.read("DWH_FACT_PASSPORT_BLACKLIST")
-        hot = find_hot_keys(facts.select("card_num"), "card_num", self.hot_key_rows)
-        earlier = [x for x in self.processed_dates() if x < d]
+        earlier, due = [x for x in self.processed_dates() if x < d], None
         if earlier:
-            changed = affected_cards(facts, hist, listings, earlier[-1], d)
-            facts = facts.join(changed, "card_num", "left_semi")
-        ensure_checkpoint_dir(self.spark)
-        enriched = enrich(facts, hist["card"], hist["account"], hist["client"],
-                          hist["terminal"]).checkpoint()
-        blacklist = facts_ops.blacklist_current(listings)
-        batch = rules.report_rows(rules.all_hits(enriched, blacklist, hot=hot), report_time(d))
+            facts, due = due_operations(facts, hist, listings, earlier[-1], d).checkpoint(), "due"
+        hot = find_hot_keys(facts.select("card_num"), "card_num", self.hot_key_rows)
+        hits = find_hits(facts, hist, facts_ops.blacklist_current(listings), hot, due=due)
         path = self.path("REP_FRAUD")
-        append_report(self.spark, path, batch, _exists(self.spark, path))
+        append_report(self.spark, path, rules.report_rows(hits, report_time(d)), _exists(self.spark, path))
 
     def stamp_metadata(self, d: dt.date) -> None:
         run_ts = report_time(d)

@@ -7,8 +7,8 @@ stored, so rerunning a delivery appends nothing new.
 
 Run ``D`` sees the operations and blacklist listings first delivered on or
 before ``D`` and the dimension histories as they stood after loading ``D``;
-the warehouse tables are materialized once and each run reads them back, so
-a run costs one scan of the facts plus the rule windows.
+the warehouse tables are materialized once and each run reads them back.  Runs
+after the first judge only operations that may have new findings.
 """
 
 from __future__ import annotations
@@ -23,8 +23,8 @@ from cardguard.operators import facts as facts_ops
 from cardguard.operators import scd
 from cardguard.operators.facts import new_rows
 from cardguard.plans import literal, rules
-from cardguard.plans.enrich import enrich
-from cardguard.plans.incremental import affected_cards
+from cardguard.plans.findings import find_hits
+from cardguard.plans.incremental import due_operations
 from cardguard.operators.sequences import find_hot_keys
 from cardguard.plans.warehouse import Warehouse
 from cardguard.schemas import ACCOUNTS, CARDS, CLIENTS, REPORT_KEY, TERMINALS
@@ -100,13 +100,14 @@ class ReportRuns:
 
     def _write(self, df: DataFrame, name: str) -> DataFrame:
         path = f"{self.root}/{name}"
-        df.write.mode("overwrite").parquet(path)
+        by = ["trans_day"] if "trans_day" in df.columns else []
+        df.write.mode("overwrite").partitionBy(*by).parquet(path)
         return self.spark.read.parquet(path)
 
     def _materialize(self) -> None:
         """Write the warehouse tables once; the independent jobs run side by side."""
         wh = self.wh
-        tables = {"facts": wh.facts, "blacklist": wh.blacklist_facts,
+        tables = {"facts": wh.facts.withColumn("trans_day", F.to_date("trans_date")), "blacklist": wh.blacklist_facts,
                   "client_snapshots": wh.snapshots(CLIENTS),
                   **{f"hist_{s.entity}": wh.history(s) for s in (CARDS, ACCOUNTS, CLIENTS, TERMINALS)}}
         with ThreadPoolExecutor(max_workers=len(tables)) as pool:
@@ -125,15 +126,13 @@ class ReportRuns:
         return facts, blacklist
 
     def documented_batch(self, d: dt.date, prev: dt.date | None = None) -> DataFrame:
-        """Run ``d``'s rows; with ``prev`` only the cards changed since run ``prev``."""
+        """Run ``d``'s rows; with ``prev`` only those that run ``prev`` may not have had."""
         facts, blacklist = self.state(d)
-        h = self.hist
+        hot, due = self.hot, None
         if prev is not None:
-            changed = affected_cards(self.facts, h, self.blacklist, prev, d)
-            facts = facts.join(changed, "card_num", "left_semi")
-        enriched = enrich(facts, h["card"], h["account"], h["client"], h["terminal"],
-                          state_date=d).checkpoint()
-        hits = rules.all_hits(enriched, facts_ops.blacklist_current(blacklist), hot=self.hot)
+            facts, due = due_operations(facts, self.hist, blacklist, prev, d).checkpoint(), "due"
+            hot = find_hot_keys(facts.select("card_num"), "card_num", self.wh.hot_key_rows)
+        hits = find_hits(facts, self.hist, facts_ops.blacklist_current(blacklist), hot, state_date=d, due=due)
         return rules.report_rows(hits, report_time(d))
 
     def literal_batch(self, d: dt.date) -> DataFrame:
@@ -149,7 +148,7 @@ class ReportRuns:
         """Every run's documented rows, built side by side and written once each.
 
         A run's rows depend only on the stored tables as of its date (and, for
-        an incremental run, on which cards changed since the run before), never
+        an incremental run, on what changed since the run before), never
         on what earlier runs appended, so the runs need not wait for each
         other.  Up to ``parallel_runs`` of them are submitted at once and share
         the cluster; each result is written under the work folder, and the
@@ -169,8 +168,8 @@ class ReportRuns:
     def run(self, dates, literal_mode: bool = False, incremental: bool = True) -> DataFrame:
         """Run every date in order, appending to one report table.
 
-        Documented runs after the first re-evaluate only the cards whose rows
-        may have changed (see :mod:`cardguard.plans.incremental`); their rows
+        Documented runs after the first judge only the operations that may have
+        new findings (see :mod:`cardguard.plans.incremental`); their rows
         are built side by side and appended one run at a time.  Literal runs
         compare with the run date, so every run rescans everything, and each
         run's legacy duplicate check sees the previous runs' appends.

@@ -2,13 +2,19 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from cardguard import jobs
+from cardguard.operators import scd
+from cardguard.plans import rules
+from cardguard.plans.incremental import due_operations
 from cardguard.plans.pipeline import DeliveryPipeline
 from cardguard.plans.report import ReportRuns
 from cardguard.plans.warehouse import Warehouse
-from cardguard.session import new_work_dir
+from cardguard.schemas import DIMENSIONS
+from cardguard.session import ensure_checkpoint_dir, new_work_dir
 from cardguard.sources.tables import BankTables
 from oracle import normalized
 
@@ -50,12 +56,38 @@ def test_literal_report_repeats_null_rows(spark, small):
         assert counts.agg(F.max("count")).first()[0] > 1
 
 
-def test_incremental_runs_equal_full_runs(spark, medium):
-    dates = jobs.pending_dates(spark, medium)
-    runs = ReportRuns(Warehouse(BankTables(spark, medium)))
-    full = rows(runs.run(dates, incremental=False))
-    again = ReportRuns(Warehouse(BankTables(spark, medium)))
-    assert rows(again.run(dates, incremental=True)) == full
+@pytest.mark.parametrize("tables", ["medium", "odd"])
+def test_incremental_runs_equal_full_runs(spark, tables, request):
+    tables = request.getfixturevalue(tables)
+    dates = jobs.pending_dates(spark, tables)
+    full = ReportRuns(Warehouse(BankTables(spark, tables))).run(dates, incremental=False)
+    again = ReportRuns(Warehouse(BankTables(spark, tables)))
+    assert rows(again.run(dates, incremental=True)) == rows(full)
+
+
+def test_a_run_judges_new_operations_and_what_they_can_change(spark):
+    # made-up operations of one card, one every 20 minutes over two days, of which one came late
+    day, late = dt.datetime(2024, 3, 1), dt.datetime(2024, 3, 1, 12, 10)
+    ops = [(str(i), day + dt.timedelta(minutes=20 * i), dt.date(2024, 3, 2)) for i in range(144)]
+    facts = spark.createDataFrame([*ops, ("late", late, dt.date(2024, 3, 4))],
+                                  "trans_id string, trans_date timestamp_ntz, first_delivery date").select(
+        "*", F.lit("C").alias("card_num"), F.lit("T").alias("terminal"), F.lit("PAYMENT").alias("oper_type"),
+        F.lit("SUCCESS").alias("oper_result"), F.lit(1).cast("decimal(10,2)").alias("amt"),
+        F.to_date("trans_date").alias("trans_day"))
+    history = {s.entity: scd.empty_history(spark, s, StructType(
+        [StructField(c, StringType()) for c in (s.key, *s.tracked)])) for s in DIMENSIONS}
+    listings = spark.createDataFrame([], "passport_num string, entry_dt date, first_delivery date")
+    ensure_checkpoint_dir(spark)
+    found = due_operations(facts, history, listings, dt.date(2024, 3, 3), dt.date(2024, 3, 4)).collect()
+    assert sorted(r.trans_date.hour for r in found if r.due) == [12] * 4 + [13] * 3
+    assert sorted(r.trans_date.hour for r in found if not r.due) == [11] * 3
+
+
+@pytest.mark.parametrize("tables", ["small", "odd"])
+def test_hits_equal_the_rules_over_all_enriched_operations(spark, tables, request):
+    wh = jobs.warehouse(spark, request.getfixturevalue(tables))
+    expected = rules.all_hits(jobs.shared_enriched(wh), wh.blacklist_current)
+    assert sorted(map(str, jobs.fraud_report_hits(wh).collect())) == sorted(map(str, expected.collect()))
 
 
 def test_report_diff_keeps_one_sided_findings_with_nulls_equal(spark):
