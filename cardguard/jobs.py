@@ -40,8 +40,16 @@ def warehouse(spark: SparkSession, tables_dir: str) -> Warehouse:
     return Warehouse(BankTables(spark, tables_dir))
 
 
-def _history_out(h: DataFrame, spec) -> DataFrame:
-    return h.select(*scd.history_columns(spec))
+def _written_current(spark, tables_dir, spec) -> DataFrame:
+    """Write the SCD1 table after every snapshot and return it."""
+    p = _pipeline(spark, tables_dir, spec.current_table)
+    return p.rebuild_current(spec, Warehouse(p.tables).snapshots(spec))
+
+
+def _written_history(spark, tables_dir, spec) -> DataFrame:
+    """Write the history after every snapshot, audit it and return it."""
+    p = _pipeline(spark, tables_dir, spec.history_table)
+    return p.rebuild_history(spec, Warehouse(p.tables).snapshots(spec)).select(*scd.history_columns(spec))
 
 
 # -- sources ----------------------------------------------------------------
@@ -51,7 +59,10 @@ def read_transactions_csv(spark, tables_dir):
 
 
 def transaction_rejects(spark, tables_dir):
-    return warehouse(spark, tables_dir).transaction_rejects
+    """Check every delivered line and return the quarantine table."""
+    p = _pipeline(spark, tables_dir, "transaction-rejects")
+    p.check_transactions()
+    return p.read("QUARANTINE_TRANSACTIONS").drop("delivery_date")
 
 
 def read_terminals_xlsx(spark, tables_dir):
@@ -59,7 +70,8 @@ def read_terminals_xlsx(spark, tables_dir):
 
 
 def read_blacklist_xlsx(spark, tables_dir):
-    return warehouse(spark, tables_dir).blacklist_rows
+    """The valid workbook rows; the others are written to a quarantine table."""
+    return _pipeline(spark, tables_dir, "blacklist-rows").check_blacklist()
 
 
 def _files(wh: Warehouse) -> DataFrame:
@@ -93,11 +105,17 @@ def load_audit(spark, tables_dir):
 # -- facts ------------------------------------------------------------------
 
 def fact_transactions_append(spark, tables_dir):
-    return warehouse(spark, tables_dir).facts
+    """Append every delivery's operations to a new fact table, partitioned by day, and return it."""
+    p = _pipeline(spark, tables_dir, "transactions")
+    p.load_transactions()
+    return p.read("DWH_FACT_TRANSACTIONS").drop("trans_day")
 
 
 def fact_blacklist_append(spark, tables_dir):
-    return warehouse(spark, tables_dir).blacklist_facts
+    """Append every delivery's listings to a new blacklist table and return it."""
+    p = _pipeline(spark, tables_dir, "blacklist")
+    p.load_blacklist()
+    return p.read("DWH_FACT_PASSPORT_BLACKLIST")
 
 
 def blacklist_current(spark, tables_dir):
@@ -111,31 +129,31 @@ def conflicting_transaction_ids(spark, tables_dir):
 # -- dimensions -------------------------------------------------------------
 
 def dim_cards_current(spark, tables_dir):
-    return warehouse(spark, tables_dir).current(CARDS)
+    return _written_current(spark, tables_dir, CARDS)
 
 
 def dim_accounts_current(spark, tables_dir):
-    return warehouse(spark, tables_dir).current(ACCOUNTS)
+    return _written_current(spark, tables_dir, ACCOUNTS)
 
 
 def dim_clients_current(spark, tables_dir):
-    return warehouse(spark, tables_dir).current(CLIENTS)
+    return _written_current(spark, tables_dir, CLIENTS)
 
 
 def scd2_cards(spark, tables_dir):
-    return _history_out(warehouse(spark, tables_dir).history(CARDS), CARDS)
+    return _written_history(spark, tables_dir, CARDS)
 
 
 def scd2_accounts(spark, tables_dir):
-    return _history_out(warehouse(spark, tables_dir).history(ACCOUNTS), ACCOUNTS)
+    return _written_history(spark, tables_dir, ACCOUNTS)
 
 
 def scd2_clients(spark, tables_dir):
-    return _history_out(warehouse(spark, tables_dir).history(CLIENTS), CLIENTS)
+    return _written_history(spark, tables_dir, CLIENTS)
 
 
 def scd2_terminals(spark, tables_dir):
-    return _history_out(warehouse(spark, tables_dir).history(TERMINALS), TERMINALS)
+    return _written_history(spark, tables_dir, TERMINALS)
 
 
 def scd2_as_of(spark, tables_dir, as_of=AS_OF_DEFAULT):

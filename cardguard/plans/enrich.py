@@ -18,6 +18,9 @@ Two equivalent plans:
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,21 +50,24 @@ def card_profiles(cards: DataFrame, accounts: DataFrame, clients: DataFrame) ->
 
     One row per (card version, overlapping account version, overlapping client
     version); an unmatched level leaves its columns NULL over the card's (or
-    account's) whole interval, as the step-by-step lookup does.
+    account's) whole interval, as the step-by-step lookup does.  ``_active`` tells
+    whether all three versions exist and none is a tombstone.
     """
     cv = cards.select("card_num", "account_num", "effective_from", "effective_to",
-                      F.lit(True).alias("_card_matched"))
+                      F.lit(True).alias("_card_matched"), F.col("deleted_flg").alias("_card_deleted"))
     av = accounts.select(F.col("account_num").alias("_rk"), F.col("effective_from").alias("_rf"),
                          F.col("effective_to").alias("_rt"),
                          F.col("valid_to").alias("account_valid_to"),
                          F.col("client").alias("_account_client"),
-                         F.lit(True).alias("_account_matched"))
+                         F.lit(True).alias("_account_matched"), F.col("deleted_flg").alias("_account_deleted"))
     kv = clients.select(F.col("client_id").alias("_rk"), F.col("effective_from").alias("_rf"),
                         F.col("effective_to").alias("_rt"),
                         *[F.col(src).alias(dst) for src, dst in _CLIENT_TAKE.items()],
-                        F.lit(True).alias("_client_matched"))
+                        F.lit(True).alias("_client_matched"), F.col("deleted_flg").alias("_client_deleted"))
     prof = _overlap(cv, av, "account_num", "_rk")
-    return _overlap(prof, kv, "_account_client", "_rk")
+    deleted = ("_card_deleted", "_account_deleted", "_client_deleted")
+    active = reduce(and_, [F.coalesce(F.col(flag) == 0, F.lit(False)) for flag in deleted])
+    return _overlap(prof, kv, "_account_client", "_rk").withColumn("_active", active).drop(*deleted)
 
 
 def enrich(facts: DataFrame, cards: DataFrame, accounts: DataFrame, clients: DataFrame,
@@ -85,7 +91,7 @@ def enrich(facts: DataFrame, cards: DataFrame, accounts: DataFrame, clients: Dat
     if plan == "profile":
         prof = card_profiles(cards, accounts, clients)
         take = {c: c for c in prof.columns
-                if c not in ("card_num", "effective_from", "effective_to", "_card_matched")}
+                if c not in ("card_num", "effective_from", "effective_to", "_card_matched", "_active")}
         f = join_as_of(f, prof, "card_num", "card_num", "_t", take, matched_flag="_card_matched")
         for flag in ("_account_matched", "_client_matched"):
             f = f.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))

@@ -37,10 +37,10 @@ from cardguard.plans.findings import find_hits
 from cardguard.plans.incremental import due_operations
 from cardguard.plans.report import append_report, report_time
 from cardguard.schemas import (ACCOUNTS, CARDS, CLIENTS, DIMENSIONS, METADATA_START,
-                               OPERATION_COLUMNS, PERSISTENT_TABLES, TERMINALS, DimensionSpec)
+                               PERSISTENT_TABLES, TERMINALS, DimensionSpec)
 from cardguard.sources import deliveries, feeds
 from cardguard.session import ensure_checkpoint_dir
-from cardguard.sources.tables import BankTables
+from cardguard.sources.tables import BankTables, spread
 
 
 # Schemas of the appended tables, so that reading one back never depends on
@@ -52,6 +52,9 @@ TABLE_SCHEMAS = {
     "DWH_FACT_PASSPORT_BLACKLIST": "passport_num string, entry_dt date, first_delivery date",
     "REP_FRAUD": "event_dt timestamp_ntz, passport string, fio string, phone string, "
                  "event_type string, report_dt timestamp_ntz, report_day date",
+    "QUARANTINE_TRANSACTIONS": "source_file string, line_no long, reason string, raw_id string, delivery_date date",
+    "QUARANTINE_BLACKLIST": "source_file string, row_no long, reason string, raw_date string, "
+                            "raw_passport string, delivery_date date",
     "PROCESSED": "delivery_date date, finished_at timestamp_ntz",
 }
 
@@ -110,17 +113,24 @@ class DeliveryPipeline:
         rows = deliveries.pending_deliveries(manifest, processed).orderBy("seq").collect()
         return [r["delivery_date"] for r in rows]
 
-    def delivered(self, table: str, d: dt.date) -> DataFrame:
-        """The lines of the files dated ``d``; a delivery does not read what others brought."""
+    def delivered(self, table: str, d: dt.date | None = None) -> DataFrame:
+        """The lines of the files dated ``d``, or of all files; a delivery does not read what others brought."""
+        if d is None:
+            return self.tables.table(table)
         if self._files is None:  # one row per delivered file, listed once
             names = self.tables.file_names().withColumn("day", file_date("source_file"))
             self._files = {r["day"]: r["names"] for r in names.groupBy("day").agg(
                 F.sort_array(F.collect_list("source_file")).alias("names")).collect()}
         return self.tables.lines_of(table, self._files.get(d, []))
 
-    def quarantine(self, rejects: DataFrame, name: str, d: dt.date) -> None:
-        """Replace the rejects of ``d``, also by none, and leave those of other deliveries."""
-        rejects.write.mode("overwrite").parquet(f"{self.path(name)}/delivery_date={d.isoformat()}")
+    def quarantine(self, rejects: DataFrame, name: str, d: dt.date | None = None) -> None:
+        """Replace the rejects of ``d``, also by none, and leave those of other deliveries; without ``d``, replace all."""
+        if d is None:
+            rejects = rejects.withColumn("delivery_date", file_date("source_file"))
+            rejects.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
+                "delivery_date").parquet(self.path(name))
+        else:
+            rejects.write.mode("overwrite").parquet(f"{self.path(name)}/delivery_date={d.isoformat()}")
 
     # -- one delivery ------------------------------------------------------
     def _previous(self, name: str, before: dt.date) -> DataFrame | None:
@@ -176,10 +186,12 @@ class DeliveryPipeline:
             prev_hist = scd.empty_history(self.spark, spec, staged.schema)
         out = self.delivery_path(spec.history_table, d)
         scd.scd2_apply(prev_hist, staged, spec, d).write.mode("overwrite").parquet(out)
-        problems = quality.history_problems(self.spark.read.parquet(out), spec)
-        bad = problems.limit(1).collect()
+        self._audit(self.spark.read.parquet(out), spec)
+
+    def _audit(self, history: DataFrame, spec: DimensionSpec) -> None:
+        bad = quality.history_problems(history, spec).limit(1).collect()
         if bad:
-            raise HistoryRefused(f"{spec.history_table} for {d}: {bad[0].asDict()}")
+            raise HistoryRefused(f"{spec.history_table}: {bad[0].asDict()}")
 
     def load_facts(self, d: dt.date) -> None:
         """Append both fact tables of ``d`` (independent, so in parallel)."""
@@ -187,28 +199,52 @@ class DeliveryPipeline:
             for f in [pool.submit(self.load_transactions, d), pool.submit(self.load_blacklist, d)]:
                 f.result()
 
-    def load_transactions(self, d: dt.date) -> None:
-        day = F.lit(d).cast("date")
-        lines = self.delivered("txn_feed", d)
-        parsed = feeds.parse_transaction_lines(feeds.distinct_lines(lines))
-        self.quarantine(feeds.rejected_transactions(parsed), "QUARANTINE_TRANSACTIONS", d)
-        batch = (feeds.valid_transactions(parsed).select(*OPERATION_COLUMNS)
-                 .withColumn("first_delivery", day))
+    def check_transactions(self, d: dt.date | None = None) -> DataFrame:
+        """Quarantine the lines of ``d``, or of every delivery, that cannot be loaded.
+
+        Returns the others, copies included; the fact table holds an operation once anyway.
+        """
+        parsed = feeds.parse_transaction_lines(spread(self.delivered("txn_feed", d)))
+        self.quarantine(feeds.rejected_transactions(parsed).distinct(), "QUARANTINE_TRANSACTIONS", d)
+        return feeds.valid_transactions(parsed)
+
+    def load_transactions(self, d: dt.date | None = None) -> None:
+        """Append the new operations of ``d``, or of every delivery at once with the first that brought each."""
+        batch = facts_ops.operations_table(self.check_transactions(d))
         (facts_ops.new_operations(batch, self.read("DWH_FACT_TRANSACTIONS"))
-         .write.mode("append").partitionBy("trans_day").parquet(self.path("DWH_FACT_TRANSACTIONS")))
+         .hint("rebalance", "trans_day").write.mode("append").partitionBy("trans_day").parquet(self.path("DWH_FACT_TRANSACTIONS")))
 
-    def load_blacklist(self, d: dt.date) -> None:
-        day = F.lit(d).cast("date")
+    def check_blacklist(self, d: dt.date | None = None) -> DataFrame:
+        """Quarantine the workbook rows of ``d``, or of every delivery, that are no listing; returns the others."""
         rows = self.delivered("blacklist_files", d)
-        bl = feeds.parse_blacklist_rows(feeds.distinct_lines(rows, "row_no"))
-        self.quarantine(bl.filter(F.col("reason").isNotNull()).select(
-            "source_file", "row_no", "reason", "raw_date", "raw_passport"), "QUARANTINE_BLACKLIST", d)
-        listings = (bl.filter(F.col("reason").isNull()).select("passport_num", "entry_dt")
-                    .withColumn("first_delivery", day))
+        self.quarantine(feeds.blacklist_rejects(rows), "QUARANTINE_BLACKLIST", d)
+        return feeds.read_blacklist(rows)
+
+    def load_blacklist(self, d: dt.date | None = None) -> None:
+        """Append the new listings of ``d``, or of every delivery at once."""
+        batch = facts_ops.blacklist_table(self.check_blacklist(d))
         target = self.read("DWH_FACT_PASSPORT_BLACKLIST")
-        (facts_ops.new_rows(listings, target, ("passport_num", "entry_dt"))
+        (facts_ops.new_rows(batch, target, ("passport_num", "entry_dt"))
          .write.mode("append").parquet(self.path("DWH_FACT_PASSPORT_BLACKLIST")))
 
+    def rebuild_current(self, spec: DimensionSpec, staged: DataFrame) -> DataFrame:
+        """Write the SCD1 table after all ``staged`` snapshots, as that of the last one, and return it."""
+        return self._publish(scd.scd1_current(staged, spec), spec.current_table, staged)
+
+    def rebuild_history(self, spec: DimensionSpec, staged: DataFrame) -> DataFrame:
+        """Write the history after all ``staged`` snapshots, as that of the last one, audit and return it."""
+        history = self._publish(scd.history_from_snapshots(staged, spec), spec.history_table, staged)
+        self._audit(history, spec)
+        return history
+
+    def _publish(self, table: DataFrame, name: str, staged: DataFrame) -> DataFrame:
+        """Write a table to the folder of the last snapshot's delivery; those of earlier ones stay."""
+        last = staged.agg(F.max("snapshot_date")).first()[0]
+        if last is None:
+            return table
+        table.write.mode("overwrite").parquet(self.delivery_path(name, last))
+        return self.spark.read.schema(table.schema).parquet(self.delivery_path(name, last))
+
     def report(self, d: dt.date) -> None:
         """Append run ``d``'s new findings.
 

@@ -14,10 +14,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardguard.schemas import BLACKLIST_FIELDS, TERMINAL_FIELDS, TXN_FIELDS
+from cardguard.schemas import (BLACKLIST_FIELDS, BLACKLIST_ROW_SCHEMA, TERMINAL_FIELDS, TERMINAL_ROW_SCHEMA, TXN_FIELDS,
+                               TXN_LINE_SCHEMA)
 from cardguard.sources.files import read_blacklist_workbooks, read_terminal_workbooks, read_transaction_files
 
-LINE_TABLES = ("txn_feed", "terminal_files", "blacklist_files")
+LINE_TABLES = {"txn_feed": TXN_LINE_SCHEMA, "terminal_files": TERMINAL_ROW_SCHEMA, "blacklist_files": BLACKLIST_ROW_SCHEMA}
 SNAPSHOT_TABLES = ("card_snapshots", "account_snapshots", "client_snapshots")
 
 
@@ -27,7 +28,8 @@ class BankTables:
     folder: str
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder.rstrip('/')}/{name}.parquet")
+        read = self.spark.read.schema(LINE_TABLES[name]) if name in LINE_TABLES else self.spark.read
+        return read.parquet(f"{self.folder.rstrip('/')}/{name}.parquet")
 
     @property
     def txn_feed(self) -> DataFrame:

@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardguard.operators import quality
-from cardguard.plans.pipeline import DeliveryPipeline, SnapshotRefused
+from cardguard.plans.pipeline import DeliveryPipeline, HistoryRefused, SnapshotRefused
+from cardguard.plans.warehouse import Warehouse
 from cardguard.schemas import CARDS
 from cardguard.session import new_work_dir
 from cardguard.sources.tables import BankTables
@@ -89,3 +90,28 @@ def test_the_audit_names_problems_of_a_broken_history(spark, small):
     one = history.limit(1)
     doubled = history.unionByName(one)
     assert not quality.history_problems(doubled, CARDS).isEmpty()
+
+
+def test_loading_every_delivery_at_once_twice_equals_one_by_one(spark, small):
+    rows = lambda p, name: sorted(map(str, p.read(name).collect()))
+    at_once, daily = (DeliveryPipeline(BankTables(spark, small), new_work_dir(spark, "test-backlog")) for _ in range(2))
+    for _ in range(2):
+        at_once.load_transactions()
+        at_once.load_blacklist()
+    for i in range(14):
+        daily.load_facts(FIRST + dt.timedelta(days=i))
+    for name in ("DWH_FACT_TRANSACTIONS", "DWH_FACT_PASSPORT_BLACKLIST", "QUARANTINE_TRANSACTIONS", "QUARANTINE_BLACKLIST"):
+        assert rows(at_once, name) == rows(daily, name)
+
+
+def test_a_rebuilt_history_is_audited_and_stands_beside_earlier_ones(spark, small):
+    p = DeliveryPipeline(BankTables(spark, small), new_work_dir(spark, "test-rebuild"))
+    staged = Warehouse(p.tables).snapshots(CARDS)
+    first = p.rebuild_history(CARDS, staged.filter(F.col("snapshot_date") == FIRST))
+    n = first.count()
+    assert p.rebuild_history(CARDS, staged).count() > n and first.count() == n
+    assert p.read(CARDS.history_table).select("delivery").distinct().count() == 2
+    twice = staged.unionByName(staged.filter(F.col("snapshot_date") == FIRST + dt.timedelta(days=5)).limit(1).withColumn(
+        "account_num", F.explode(F.array(F.lit("another account"), F.lit("a third account")))))
+    with pytest.raises(HistoryRefused):
+        p.rebuild_history(CARDS, twice)
