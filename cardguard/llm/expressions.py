@@ -16,6 +16,8 @@ WORD = r"\S++"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 SPAN = "struct<start:int,end:int,text:string>"
+# Matches whose positions are summed together.
+SPAN_GROUP = 200
 
 
 def ascii_lower(text: Column) -> Column:
@@ -48,16 +50,29 @@ def match_spans(text: Column, pattern: Column,
     ``measure`` (code points by default), ``end`` exclusive.  Text between the
     matches and the matches themselves alternate, so a running sum of their
     measures gives each position.  The pattern must not match the empty string.
+
+    Adding to an array copies it, so positions are summed within groups of matches
+    first, and the groups are then moved to their places.
     """
     parts = F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, pattern, F.lit(0)),
                        lambda gap, match: F.struct(measure(gap).alias("gap"), match.alias("match")))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
+    place = lambda begin, end, text: F.struct(begin.alias("start"), end.alias("end"), text.alias("text"))
+    nothing = lambda kind: F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{kind}>").alias("spans"))
 
     def step(acc: Column, part: Column) -> Column:
         begin = acc["at"] + part["gap"]
         end = begin + measure(part["match"])
-        span = F.struct(begin.alias("start"), end.alias("end"), part["match"].alias("text"))
         return F.when(part["match"].isNull(), acc).otherwise(F.struct(
-            end.alias("at"), F.concat(acc["spans"], F.array(span)).alias("spans")))
+            end.alias("at"), F.concat(acc["spans"], F.array(place(begin, end, part["match"]))).alias("spans")))
+
+    def shift(acc: Column, group: Column) -> Column:
+        moved = F.transform(group["spans"], lambda s: place(s["start"] + acc["at"], s["end"] + acc["at"], s["text"]))
+        return F.struct((acc["at"] + group["at"]).alias("at"), F.concat(acc["spans"], F.array(moved)).alias("spans"))
+
+    def grouped(parts: Column) -> Column:
+        numbers = F.sequence(F.lit(0), F.floor((F.array_size(parts) - 1) / SPAN_GROUP).cast("int"))
+        groups = F.transform(numbers, lambda i: F.aggregate(
+            F.slice(parts, i * SPAN_GROUP + 1, F.lit(SPAN_GROUP)), nothing(SPAN), step))
+        return F.aggregate(groups, nothing(f"array<{SPAN}>"), shift, lambda acc: F.flatten(acc["spans"]))
 
-    return F.aggregate(parts, start, step, lambda acc: acc["spans"])
+    return bind(parts, grouped)
