@@ -4,9 +4,10 @@ Per delivery ``D`` (in date order, each once):
 
 1. stage and check all dimension snapshots; a NULL or conflicting key or an
    empty snapshot refuses the whole delivery before anything is written;
-2. write the SCD1 tables and the SCD2 histories of ``D`` to new folders
-   (``.../delivery=YYYY-MM-DD``) next to the previous ones, and audit each new
-   history before it can be published;
+2. write the SCD1 tables of ``D`` to new folders (``.../delivery=YYYY-MM-DD``) next
+   to the previous ones; of each history write only the open versions and those
+   that ``D`` closes, audit them, then publish the list of parts that make up the
+   history of ``D``: its own and the closed parts of earlier deliveries;
 3. read the delivery's files, validate every line, write the quarantine of
    ``D`` to a folder of its own and append unseen operations and blacklist listings (anti joins, so a retried
    run adds nothing), facts partitioned by operation day;
@@ -28,7 +29,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardguard.functions.columns import file_date
+from cardguard.functions.columns import file_date, ts_literal
 from cardguard.operators import facts as facts_ops
 from cardguard.operators import quality, scd
 from cardguard.operators.sequences import DEFAULT_HOT_KEY_ROWS, find_hot_keys
@@ -37,7 +38,7 @@ from cardguard.plans.findings import find_hits
 from cardguard.plans.incremental import due_operations
 from cardguard.plans.report import append_report, report_time
 from cardguard.schemas import (ACCOUNTS, CARDS, CLIENTS, DIMENSIONS, METADATA_START,
-                               PERSISTENT_TABLES, TERMINALS, DimensionSpec)
+                               OPEN_END, PERSISTENT_TABLES, TERMINALS, DimensionSpec)
 from cardguard.sources import deliveries, feeds
 from cardguard.session import ensure_checkpoint_dir
 from cardguard.sources.tables import BankTables, spread
@@ -181,12 +182,40 @@ class DeliveryPipeline:
             prev = self._previous(spec.current_table, d)
             scd.scd1_upsert(prev, staged, spec).write.mode("overwrite").parquet(
                 self.delivery_path(spec.current_table, d))
-        prev_hist = self._previous(spec.history_table, d)
-        if prev_hist is None:
-            prev_hist = scd.empty_history(self.spark, spec, staged.schema)
+        before = [x for x in self.processed_dates() if x < d]
+        parts = self._history_parts(spec, before[-1]) if before else []
+        closed = [p for p in parts if p.endswith("closed")]
+        current = (self._read_parts(spec, [p for p in parts if p not in closed]) if parts
+                   else scd.empty_history(self.spark, spec, staged.schema))
+        self._write_history(scd.scd2_apply(current, staged, spec, d), spec, d, closed)
+
+    def _history_parts(self, spec: DimensionSpec, d: dt.date) -> list[str]:
+        """The folders that make up the history of ``d``: one of open versions, one per delivery that closed any."""
+        listed = self.spark.read.schema("part string").parquet(self.delivery_path(f"{spec.history_table}_PARTS", d))
+        return [r["part"] for r in listed.collect()]
+
+    def _read_parts(self, spec: DimensionSpec, parts: list[str]) -> DataFrame:
+        return self.spark.read.parquet(*[f"{self.path(spec.history_table)}/{part}" for part in parts])
+
+    def history(self, spec: DimensionSpec, d: dt.date) -> DataFrame:
+        """The history as loading ``d`` left it."""
+        return self._read_parts(spec, self._history_parts(spec, d))
+
+    def _write_history(self, versions: DataFrame, spec: DimensionSpec, d: dt.date, closed: list[str]) -> None:
+        """Write ``versions`` as the parts of ``d``; with the ``closed`` parts of others they are its history.
+
+        Closed versions never change, so they are written once.  The list of parts comes
+        last: until then readers of ``d`` see what was there before.
+        """
         out = self.delivery_path(spec.history_table, d)
-        scd.scd2_apply(prev_hist, staged, spec, d).write.mode("overwrite").parquet(out)
+        state = F.when(F.col("effective_to") == ts_literal(OPEN_END), "open").otherwise("closed")
+        (versions.withColumn("state", state).write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy("state").parquet(out))
         self._audit(self.spark.read.parquet(out), spec)
+        own = [f"state={s}" for s in ("open", "closed") if _exists(self.spark, f"{out}/state={s}")]
+        parts = [f"delivery={d.isoformat()}/{part}" for part in own] + closed
+        self.spark.createDataFrame([(part,) for part in parts], "part string").coalesce(1).write.mode(
+            "overwrite").parquet(self.delivery_path(f"{spec.history_table}_PARTS", d))
 
     def _audit(self, history: DataFrame, spec: DimensionSpec) -> None:
         bad = quality.history_problems(history, spec).limit(1).collect()
@@ -229,21 +258,26 @@ class DeliveryPipeline:
 
     def rebuild_current(self, spec: DimensionSpec, staged: DataFrame) -> DataFrame:
         """Write the SCD1 table after all ``staged`` snapshots, as that of the last one, and return it."""
-        return self._publish(scd.scd1_current(staged, spec), spec.current_table, staged)
+        table, last = scd.scd1_current(staged, spec), self._last_day(staged)
+        if last is None:
+            return table
+        out = self.delivery_path(spec.current_table, last)
+        table.write.mode("overwrite").parquet(out)
+        return self.spark.read.schema(table.schema).parquet(out)
 
     def rebuild_history(self, spec: DimensionSpec, staged: DataFrame) -> DataFrame:
-        """Write the history after all ``staged`` snapshots, as that of the last one, audit and return it."""
-        history = self._publish(scd.history_from_snapshots(staged, spec), spec.history_table, staged)
-        self._audit(history, spec)
-        return history
-
-    def _publish(self, table: DataFrame, name: str, staged: DataFrame) -> DataFrame:
-        """Write a table to the folder of the last snapshot's delivery; those of earlier ones stay."""
-        last = staged.agg(F.max("snapshot_date")).first()[0]
+        """Write the history after all ``staged`` snapshots, as that of the last one, audit and return it.
+
+        All closed versions then stand in one part, whatever number of deliveries closed them.
+        """
+        history, last = scd.history_from_snapshots(staged, spec), self._last_day(staged)
         if last is None:
-            return table
-        table.write.mode("overwrite").parquet(self.delivery_path(name, last))
-        return self.spark.read.schema(table.schema).parquet(self.delivery_path(name, last))
+            return history
+        self._write_history(history, spec, last, [])
+        return self.history(spec, last)
+
+    def _last_day(self, staged: DataFrame) -> dt.date | None:
+        return staged.agg(F.max("snapshot_date")).first()[0]
 
     def report(self, d: dt.date) -> None:
         """Append run ``d``'s new findings.
@@ -253,7 +287,7 @@ class DeliveryPipeline:
         """
         ensure_checkpoint_dir(self.spark)
         facts = self.read("DWH_FACT_TRANSACTIONS")
-        hist = {s.entity: self.spark.read.parquet(self.delivery_path(s.history_table, d)) for s in DIMENSIONS}
+        hist = {s.entity: self.history(s, d) for s in DIMENSIONS}
         listings = self.read("DWH_FACT_PASSPORT_BLACKLIST")
         earlier, due = [x for x in self.processed_dates() if x < d], None
         if earlier:
@@ -326,9 +360,10 @@ class DeliveryPipeline:
                              .select(F.lit(name).alias("tbl_name"), "n_rows"))
         if done:
             for spec in DIMENSIONS:
-                names = [spec.history_table] + ([spec.current_table] if spec.current_table else [])
-                for name in names:
-                    df = self.spark.read.parquet(self.delivery_path(name, done[-1]))
+                tables = {spec.history_table: self.history(spec, done[-1])}
+                if spec.current_table:
+                    tables[spec.current_table] = self.spark.read.parquet(self.delivery_path(spec.current_table, done[-1]))
+                for name, df in tables.items():
                     parts.append(df.agg(F.count(F.lit(1)).alias("n_rows"))
                                  .select(F.lit(name).alias("tbl_name"), "n_rows"))
         out = parts[0]

@@ -9,10 +9,10 @@ from dataclasses import dataclass, field
 import pytest
 from pyspark.sql import functions as F
 
-from cardguard.operators import quality
+from cardguard.operators import quality, scd
 from cardguard.plans.pipeline import DeliveryPipeline, HistoryRefused, SnapshotRefused
 from cardguard.plans.warehouse import Warehouse
-from cardguard.schemas import CARDS
+from cardguard.schemas import CARDS, CLIENTS
 from cardguard.session import new_work_dir
 from cardguard.sources.tables import BankTables
 
@@ -115,3 +115,22 @@ def test_a_rebuilt_history_is_audited_and_stands_beside_earlier_ones(spark, smal
         "account_num", F.explode(F.array(F.lit("another account"), F.lit("a third account")))))
     with pytest.raises(HistoryRefused):
         p.rebuild_history(CARDS, twice)
+
+
+def test_a_delivery_writes_open_and_newly_closed_versions_only(spark, small):
+    p = DeliveryPipeline(BankTables(spark, small), new_work_dir(spark, "test-history-parts"))
+    days = [FIRST + dt.timedelta(days=i) for i in range(4)]
+    rows = lambda df: sorted(str(r.asDict()) for r in df.select(*columns).collect())
+    for d in days:
+        for _ in range(2 if d == days[2] else 1):       # a repeated load changes nothing
+            for spec in (CARDS, CLIENTS):
+                p.load_dimension(spec, d, p._stage(spec, d))
+        p.record(d)
+    for spec in (CARDS, CLIENTS):
+        whole = Warehouse(p.tables).history(spec)
+        columns = whole.columns
+        for d in days:          # also the states before the last one
+            assert rows(p.history(spec, d)) == rows(scd.history_state_as_of(whole, d))
+        written = p.read(spec.history_table).filter("state = 'closed'")
+        ends = F.to_date(F.timestamp_add("SECOND", F.lit(1), "effective_to"))
+        assert written.filter(ends != F.col("delivery")).isEmpty() and (spec is CLIENTS or not written.isEmpty())
