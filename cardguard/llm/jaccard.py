@@ -286,6 +286,21 @@ def _tiles(members: DataFrame) -> DataFrame:
     return rows.select("cluster", "key", "copies", "block", F.inline(tiles))
 
 
+def _chosen(rows: DataFrame, keys: DataFrame, chosen: bool = True) -> DataFrame:
+    """The rows whose ``key`` is among ``keys``, or with ``chosen`` false the others.
+
+    The keys travel as bitmaps, a bit for each row, to where the rows are read; so
+    the texts are not shuffled to find them.
+    """
+    bits = keys.groupBy(F.bitmap_bucket_number("key").alias("_bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("key")).alias("_bits"))
+    at = F.bitmap_bit_position("key")
+    byte = F.conv(F.hex(F.substring("_bits", (F.floor(at / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    found = F.coalesce(F.getbit(byte, (at % 8).cast("int")) == 1, F.lit(False))
+    return rows.withColumn("_bucket", F.bitmap_bucket_number("key")).join(F.broadcast(bits), "_bucket", "left").filter(
+        found if chosen else ~found).select(*rows.columns)
+
+
 def _linked(rows: DataFrame, width: int, percent: int) -> DataFrame:
     """Group the stored rows (key, id, text) connected by links.
 
@@ -302,8 +317,8 @@ def _linked(rows: DataFrame, width: int, percent: int) -> DataFrame:
     classes = measured.filter("n_shingles > 0").groupBy("n_shingles", "h1", "h2").agg(
         F.min(rank).alias("first"), F.count("*").alias("copies")).withColumn("node", F.col("first.key"))
     clusters = components(_meetings(texts, width, percent)).withColumnsRenamed({"node": "h1", "label": "cluster"})
-    members = classes.join(clusters, "h1").select("cluster", F.col("node").alias("key"), "n_shingles", "copies")
-    links = _tile_links(texts.join(_tiles(members.checkpoint()), "key"), width, percent).checkpoint()
+    members = classes.join(clusters, "h1").select("cluster", F.col("node").alias("key"), "n_shingles", "copies").checkpoint()
+    links = _tile_links(_chosen(texts, members).join(_tiles(members), "key"), width, percent).checkpoint()
 
     groups = components(links).checkpoint()
     least = classes.join(groups, "node").groupBy("label").agg(F.min("first").alias("least"))
@@ -336,4 +351,4 @@ def near_duplicate_survivors(docs: DataFrame, id_col: str = "doc_id", text_col:
     row = F.col("row")
     linked = _linked(rows.select("key", row[id_col].alias("id"), row[text_col].alias("text")), width, percent)
     gone = linked.filter("key <> least.key").select("key")
-    return rows.join(gone, "key", "left_anti").select("row.*")
+    return _chosen(rows, gone, chosen=False).select("row.*")

@@ -81,5 +81,18 @@ def test_rows_go_for_their_texts_and_never_for_their_ids(make_docs):
     assert len({two, two + " more"} & set(kept)) == 1
 
 
+def test_survivors_are_found_without_shuffling_the_documents(spark, make_docs):
+    text = " ".join(f"w{i}" for i in range(50))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = jaccard.near_duplicate_survivors(make_docs([(1, text), (2, text), (3, "other words")]).repartition(3))
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in next(line for line in plan.splitlines() if "Join" in line)
+        assert sorted(r.doc_id for r in kept.collect()) == [1, 3]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_no_rows_give_no_rows(make_docs):
     assert jaccard.link_documents(make_docs([])).count() == 0
