@@ -134,3 +134,18 @@ def test_a_delivery_writes_open_and_newly_closed_versions_only(spark, small):
         written = p.read(spec.history_table).filter("state = 'closed'")
         ends = F.to_date(F.timestamp_add("SECOND", F.lit(1), "effective_to"))
         assert written.filter(ends != F.col("delivery")).isEmpty() and (spec is CLIENTS or not written.isEmpty())
+
+
+def test_the_lines_of_one_delivery_are_parsed_by_many_tasks(spark, tmp_path):
+    names = [f"transactions_{day:02d}032024_000.txt" for day in range(1, 25)]
+    lines = [(name, i, str(i), "2024-03-01 10:00:00", "1.00", "9000", "PAYMENT", "SUCCESS", "P1")
+             for name in names for i in range(2, 102)]
+    schema = ("source_file string, line_no long, transaction_id string, transaction_date string, amount string, "
+              "card_num string, oper_type string, oper_result string, terminal string")
+    spark.createDataFrame(lines, schema).repartitionByRange(24, "source_file").write.parquet(f"{tmp_path}/txn_feed.parquet")
+    for name in ("terminal_files", "blacklist_files"):
+        spark.createDataFrame([], "source_file string").write.parquet(f"{tmp_path}/{name}.parquet")
+    pipeline = DeliveryPipeline(BankTables(spark, str(tmp_path)), f"{tmp_path}/warehouse")
+    valid = pipeline.check_transactions(dt.date(2024, 3, 5))
+    assert valid.count() == 100
+    assert valid.select(F.spark_partition_id()).distinct().count() > 1
