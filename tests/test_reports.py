@@ -126,3 +126,8 @@ def test_literal_appends_equal_a_plain_python_replay(spark, small):
         stored += [r for r in batch if not held(stored, r)]
     got = runs.run(dates, literal_mode=True)
     assert rows(got) == normalized(stored)
+
+
+def test_report_comparison_parses_the_lines_once(spark, small):
+    """Both reports read stored operations; neither goes back to the delivered lines."""
+    assert not [f for f in jobs.fraud_report_diff(spark, small).inputFiles() if "txn_feed" in f]
