@@ -29,6 +29,13 @@ from cardguard.functions.columns import date_literal, midnight, seconds_between,
 from cardguard.schemas import OPERATION_COLUMNS
 
 HOUR = 3600  # the longest time over which a rule looks back
+BROADCAST_ROWS = 500_000  # keys of about 100 bytes each
+
+
+def few_broadcast(keys: DataFrame) -> DataFrame:
+    """``keys``, computed first and broadcast if they are few, so that the facts they pick are not shuffled for it."""
+    keys = keys.checkpoint()
+    return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys
 
 
 def _late_cards(hist: dict, listed: DataFrame, new: dict) -> DataFrame:
@@ -58,7 +65,7 @@ def due_operations(facts: DataFrame, hist: dict, blacklist: DataFrame, prev: dt.
     hour = F.floor(seconds_between(ts_literal(dt.datetime(1970, 1, 1)), "trans_date") / HOUR)
 
     moved = facts.filter((F.col("first_delivery") > p) | (F.col("trans_date") > midnight(p)))
-    terminals = new["terminal"].select(F.col("terminal_id").alias("terminal"))
+    terminals = few_broadcast(new["terminal"].select(F.col("terminal_id").alias("terminal")).distinct())
     located = facts.join(terminals, "terminal", "left_semi")
     around = F.array(*[F.struct(F.lit(n).alias("step"), F.lit(n >= 0).alias("due")) for n in (-1, 0, 1)])
     hours = (moved.select("card_num", "trans_date").union(located.select("card_num", "trans_date"))
@@ -74,6 +81,6 @@ def due_operations(facts: DataFrame, hist: dict, blacklist: DataFrame, prev: dt.
 
     listed = (blacklist.filter((F.col("first_delivery") > p) & (F.col("first_delivery") <= day))
               .groupBy("passport_num").agg(F.min("entry_dt").alias("since")))
-    late = facts.join(_late_cards(known, listed, new), "card_num").filter(
+    late = facts.join(few_broadcast(_late_cards(known, listed, new)), "card_num").filter(
         F.col("trans_day") >= F.date_sub("since", 1)).withColumn("due", F.col("trans_day") >= F.col("since")).select(*columns)
     return recent.unionByName(late).groupBy(*OPERATION_COLUMNS).agg(F.max("due").alias("due"))

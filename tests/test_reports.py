@@ -8,7 +8,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from cardguard import jobs
 from cardguard.operators import scd
-from cardguard.plans import rules
+from cardguard.plans import incremental, rules
 from cardguard.plans.incremental import due_operations
 from cardguard.plans.pipeline import DeliveryPipeline
 from cardguard.plans.report import ReportRuns
@@ -131,3 +131,16 @@ def test_literal_appends_equal_a_plain_python_replay(spark, small):
 def test_report_comparison_parses_the_lines_once(spark, small):
     """Both reports read stored operations; neither goes back to the delivered lines."""
     assert not [f for f in jobs.fraud_report_diff(spark, small).inputFiles() if "txn_feed" in f]
+
+
+def test_few_late_keys_do_not_shuffle_the_operations(spark):
+    ensure_checkpoint_dir(spark)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        operations = spark.range(100).select(F.col("id").cast("string").alias("card_num"))
+        late = incremental.few_broadcast(operations.filter("card_num < '2'"))
+        plan = operations.join(late, "card_num")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plan
