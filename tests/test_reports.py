@@ -144,3 +144,10 @@ def test_few_late_keys_do_not_shuffle_the_operations(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert "BroadcastHashJoin" in plan
+
+
+def test_classifier_builds_the_operations_once(spark, small, monkeypatch):
+    build, built = Warehouse.__dict__["facts"].func, []
+    monkeypatch.setattr(Warehouse, "facts", property(lambda wh: built.append(1) or build(wh)))
+    jobs.fraud_classifier(spark, small)
+    assert len(built) == 1
