@@ -295,7 +295,7 @@ class DeliveryPipeline:
         listings = self.read("DWH_FACT_PASSPORT_BLACKLIST")
         earlier, due = [x for x in self.processed_dates() if x < d], None
         if earlier:
-            facts, due = due_operations(facts, hist, listings, earlier[-1], d).checkpoint(), "due"
+            facts, due = due_operations(facts, hist, listings, earlier[-1], d), "due"
         hot = find_hot_keys(facts.select("card_num"), "card_num", self.hot_key_rows)
         hits = find_hits(facts, hist, facts_ops.blacklist_current(listings), hot, due=due)
         path = self.path("REP_FRAUD")

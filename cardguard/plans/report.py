@@ -130,7 +130,7 @@ class ReportRuns:
         facts, blacklist = self.state(d)
         hot, due = self.hot, None
         if prev is not None:
-            facts, due = due_operations(facts, self.hist, blacklist, prev, d).checkpoint(), "due"
+            facts, due = due_operations(facts, self.hist, blacklist, prev, d), "due"
             hot = find_hot_keys(facts.select("card_num"), "card_num", self.wh.hot_key_rows)
         hits = find_hits(facts, self.hist, facts_ops.blacklist_current(blacklist), hot, state_date=d, due=due)
         return rules.report_rows(hits, report_time(d))

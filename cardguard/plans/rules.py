@@ -61,14 +61,17 @@ def account_hits(enriched: DataFrame) -> DataFrame:
     return _hits(account_operations(enriched), EVENT_ACCOUNT)
 
 
+def city_change(before_city: str, before_time: str, max_gap: int = 3600) -> Column:
+    """Another city than at the operation before, at most ``max_gap`` seconds ago."""
+    return (F.col(before_city) != F.col("terminal_city")) & (seconds_between(before_time, "trans_date") <= max_gap)
+
+
 def city_operations(enriched: DataFrame, max_gap: int = 3600, hot: HotKeys | None = None) -> DataFrame:
     """Operations that rule 3 finds: consecutive operations at known terminals in different cities."""
     known = enriched.filter(F.col("terminal_city").isNotNull())
     seq = with_neighbors(known, "card_num", CARD_ORDER, ["trans_date", "terminal_city"], lags=1,
                          hot=hot, time_col="trans_date")
-    hit = ((F.col("prev1_terminal_city") != F.col("terminal_city"))
-           & (seconds_between("prev1_trans_date", "trans_date") <= max_gap))
-    return seq.filter(hit)
+    return seq.filter(city_change("prev1_terminal_city", "prev1_trans_date", max_gap))
 
 
 def city_hits(enriched: DataFrame, max_gap: int = 3600, hot: HotKeys | None = None) -> DataFrame:
@@ -92,11 +95,15 @@ def falling_rejects(rejects: int) -> Column:
     return cond
 
 
+def amount_probe(rejects: int = 3, window: int = 1200) -> Column:
+    """``rejects`` rejects with falling amounts, then a success, all within ``window`` seconds."""
+    return falling_rejects(rejects) & (seconds_between(f"prev{rejects}_trans_date", "trans_date") <= window)
+
+
 def amount_probe_operations(enriched: DataFrame, rejects: int = 3, window: int = 1200,
                             hot: HotKeys | None = None) -> DataFrame:
     """Operations that rule 4 finds: ``rejects`` rejects with falling amounts, then a success."""
-    in_time = seconds_between(f"prev{rejects}_trans_date", "trans_date") <= window
-    return probe_sequences(enriched, rejects, hot).filter(falling_rejects(rejects) & in_time)
+    return probe_sequences(enriched, rejects, hot).filter(amount_probe(rejects, window))
 
 
 def amount_probe_hits(enriched: DataFrame, rejects: int = 3, window: int = 1200,

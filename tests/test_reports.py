@@ -8,7 +8,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from cardguard import jobs
 from cardguard.operators import scd
+from cardguard.operators.sequences import find_hot_keys
 from cardguard.plans import incremental, rules
+from cardguard.plans.findings import find_hits
 from cardguard.plans.incremental import due_operations
 from cardguard.plans.pipeline import DeliveryPipeline
 from cardguard.plans.report import ReportRuns
@@ -83,6 +85,26 @@ def test_a_run_judges_new_operations_and_what_they_can_change(spark):
     assert sorted(r.trans_date.hour for r in found if not r.due) == [11] * 3
 
 
+def test_stored_operations_are_not_shuffled_to_find_those_to_judge(spark, small):
+    wh = jobs.warehouse(spark, small)
+    path = new_work_dir(spark, "test-due")
+    wh.facts.withColumn("trans_day", F.to_date("trans_date")).write.partitionBy("trans_day").parquet(path)
+    ensure_checkpoint_dir(spark)
+    due = due_operations(spark.read.parquet(path), {s.entity: wh.history(s) for s in DIMENSIONS}, wh.blacklist_facts,
+                         dt.date(2024, 3, 3), dt.date(2024, 3, 4))
+    plan = due._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan and not due.isEmpty()
+
+
+def test_hits_are_the_same_with_hot_cards(spark, small):
+    wh = jobs.warehouse(spark, small)
+    hist = {s.entity: wh.history(s) for s in DIMENSIONS}
+    hot = find_hot_keys(wh.facts, "card_num", 40)
+    assert not hot.empty
+    found = find_hits(wh.facts, hist, wh.blacklist_current, hot)
+    assert sorted(map(str, found.collect())) == sorted(map(str, jobs.fraud_report_hits(wh).collect()))
+
+
 @pytest.mark.parametrize("tables", ["small", "odd"])
 def test_hits_equal_the_rules_over_all_enriched_operations(spark, tables, request):
     wh = jobs.warehouse(spark, request.getfixturevalue(tables))
