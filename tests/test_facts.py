@@ -25,3 +25,11 @@ def test_replay_adds_nothing_but_a_corrected_amount_is_new(spark):
     assert [r.amt for r in got] == [Decimal("6.00")]
     legacy = new_rows(batch, stored, OPERATION_COLUMNS, null_safe=False, distinct=False).collect()
     assert sorted(r.amt for r in legacy) == [Decimal("5.00"), Decimal("6.00"), Decimal("6.00")]
+
+
+def test_lines_are_not_aggregated_before_they_are_brought_together(spark, small):
+    """A densely packed input split may hold more operations than a task can keep at once."""
+    from cardguard import jobs
+
+    plan = jobs.warehouse(spark, small).facts._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" in plan and "Aggregate" not in plan.split("hashpartitioning")[-1]
