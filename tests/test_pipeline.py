@@ -149,3 +149,15 @@ def test_the_lines_of_one_delivery_are_parsed_by_many_tasks(spark, tmp_path):
     valid = pipeline.check_transactions(dt.date(2024, 3, 5))
     assert valid.count() == 100
     assert valid.select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_a_report_leaves_out_deliveries_loaded_after_its_own(spark, small):
+    rows = lambda df: sorted(map(str, df.collect()))
+    in_turn, ahead = (DeliveryPipeline(BankTables(spark, small), new_work_dir(spark, "test-ahead")) for _ in range(2))
+    days = in_turn.run_pending(limit=2)
+    for step in (ahead.load_delivery, ahead.report_delivery):
+        for d in days:
+            step(d)
+    assert rows(ahead.report_table()) == rows(in_turn.report_table()) and rows(ahead.metadata()) == rows(in_turn.metadata())
+    assert rows(ahead.read("DWH_FACT_TRANSACTIONS")) == rows(in_turn.read("DWH_FACT_TRANSACTIONS"))
+    assert rows(ahead.history(CARDS, days[1])) == rows(in_turn.history(CARDS, days[1]))
