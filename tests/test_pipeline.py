@@ -5,11 +5,13 @@ Rows added here are made up for the tests.
 
 import datetime as dt
 from dataclasses import dataclass, field
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
 
 from cardguard.operators import quality, scd
+from cardguard.plans import pipeline
 from cardguard.plans.pipeline import DeliveryPipeline, HistoryRefused, SnapshotRefused
 from cardguard.plans.warehouse import Warehouse
 from cardguard.schemas import CARDS, CLIENTS
@@ -161,3 +163,21 @@ def test_a_report_leaves_out_deliveries_loaded_after_its_own(spark, small):
     assert rows(ahead.report_table()) == rows(in_turn.report_table()) and rows(ahead.metadata()) == rows(in_turn.metadata())
     assert rows(ahead.read("DWH_FACT_TRANSACTIONS")) == rows(in_turn.read("DWH_FACT_TRANSACTIONS"))
     assert rows(ahead.history(CARDS, days[1])) == rows(in_turn.history(CARDS, days[1]))
+
+
+def test_findings_of_pending_deliveries_are_looked_for_side_by_side(spark, small, monkeypatch):
+    find, both = pipeline.find_hits, Barrier(2, timeout=120)
+    monkeypatch.setattr(pipeline, "find_hits", lambda *args, **options: both.wait() >= 0 and find(*args, **options))
+    p = DeliveryPipeline(BankTables(spark, small), new_work_dir(spark, "test-side-by-side"))
+    assert p.run_pending(limit=2) == p.processed_dates() == [FIRST, FIRST + dt.timedelta(days=1)]
+
+
+def test_a_refused_delivery_ends_the_run_after_the_earlier_ones(spark, small):
+    refused = FIRST + dt.timedelta(days=1)
+    tables = Changed(spark, small, {"client_snapshots": lambda df: df.filter(F.col("snapshot_date") != refused)})
+    p = DeliveryPipeline(tables, new_work_dir(spark, "test-refused-later"))
+    with pytest.raises(SnapshotRefused):
+        p.run_pending(limit=4)
+    assert p.processed_dates() == [FIRST] and not p.report_table().isEmpty()
+    assert p.read("DWH_FACT_TRANSACTIONS").filter(F.col("first_delivery") > FIRST).isEmpty()
+    assert set(rejects(p)) <= {str(FIRST)} and p.read(CLIENTS.history_table).select("delivery").distinct().count() == 1
