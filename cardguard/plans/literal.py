@@ -17,7 +17,7 @@ are de-duplicated before joining so the key-only joins cannot multiply rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardguard.functions.columns import full_name, seconds_between
@@ -26,6 +26,7 @@ from cardguard.plans.rules import probe_sequences
 from cardguard.schemas import EVENT_ACCOUNT, EVENT_AMOUNT_PROBE, EVENT_CITY, EVENT_PASSPORT
 
 OUT = ("event_dt", "passport", "fio", "phone", "event_type")
+PROBE_WINDOW = 1200  # seconds
 
 
 def _client_view(clients: DataFrame) -> DataFrame:
@@ -117,18 +118,22 @@ def city_literal(facts: DataFrame, terminals: DataFrame, cards: DataFrame,
         F.lit(EVENT_CITY).alias("event_type"))
 
 
+def literal_probe(window: int = PROBE_WINDOW) -> Column:
+    """Rule 4's test of an operation and its three neighbours: ``a0 < a3 < a2 < a1`` left to right as 0/1 integers."""
+    y = F.when(F.col("amt") < F.col("prev3_amt"), 1).otherwise(0)
+    x = F.when(y < F.col("prev2_amt"), 1).otherwise(0)
+    return ((F.col("oper_result") == "SUCCESS") & (F.col("prev1_oper_result") == "REJECT")
+            & (F.col("prev2_oper_result") == "REJECT") & (F.col("prev3_oper_result") == "REJECT")
+            & (seconds_between("prev3_trans_date", "trans_date") <= window)
+            & (x < F.col("prev1_amt")))
+
+
 def amount_probe_literal(facts: DataFrame, cards: DataFrame, accounts: DataFrame,
                          clients_hist: DataFrame, hot: HotKeys | None = None,
-                         window: int = 1200) -> DataFrame:
-    """Rule 4 with ``a0 < a3 < a2 < a1`` evaluated left to right as 0/1 integers."""
+                         window: int = PROBE_WINDOW) -> DataFrame:
+    """Rule 4 with its chained comparison of amounts."""
     seq = probe_sequences(facts, 3, hot)
-    y = F.when(F.col("amt") < F.col("prev3_amt"), 1).otherwise(0)
-    x = F.when(y < F.col("prev2_amt"), 1).otherwise(0)
-    hit = ((F.col("oper_result") == "SUCCESS") & (F.col("prev1_oper_result") == "REJECT")
-           & (F.col("prev2_oper_result") == "REJECT") & (F.col("prev3_oper_result") == "REJECT")
-           & (seconds_between("prev3_trans_date", "trans_date") <= window)
-           & (x < F.col("prev1_amt")))
-    hits = seq.filter(hit).select("card_num", "trans_date")
+    hits = seq.filter(literal_probe(window)).select("card_num", "trans_date")
     who = _card_clients(cards, accounts, clients_hist, how="left").distinct()
     return _out(hits.join(who, "card_num", "left"), EVENT_AMOUNT_PROBE)
 

@@ -25,6 +25,7 @@ from cardguard.operators.facts import new_rows
 from cardguard.plans import literal, rules
 from cardguard.plans.findings import find_hits
 from cardguard.plans.incremental import due_operations
+from cardguard.plans.literal_runs import LiteralRuns
 from cardguard.operators.sequences import find_hot_keys
 from cardguard.plans.warehouse import Warehouse
 from cardguard.schemas import ACCOUNTS, CARDS, CLIENTS, REPORT_KEY, TERMINALS
@@ -144,6 +145,21 @@ class ReportRuns:
                                       h["terminal"], blacklist, d, report_time(d),
                                       hot=self.hot)
 
+    def literal_batches(self, dates, incremental: bool = True) -> list:
+        """Every run's legacy rows, without those that the legacy check would find stored by earlier runs.
+
+        These are found for all runs at once (see :mod:`cardguard.plans.literal_runs`) and written by run.
+        """
+        dates = list(dates)
+        if not incremental or not dates:
+            return [self.literal_batch(d) for d in dates]
+        path = f"{self.root}/literal-batches"
+        found = LiteralRuns(dates, self.facts, self.client_snapshots, self.hist, self.blacklist, self.wh.hot_key_rows).findings()
+        found.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("run").parquet(path)
+        stored = self.spark.read.schema(found.schema).parquet(path)
+        return [stored.filter(F.col("run") == F.lit(d)).withColumn("report_dt", F.lit(report_time(d)).cast("timestamp_ntz"))
+                .drop("run") for d in dates]
+
     def documented_batches(self, dates, incremental: bool = True) -> list:
         """Every run's documented rows, built side by side and written once each.
 
@@ -171,13 +187,13 @@ class ReportRuns:
         Documented runs after the first judge only the operations that may have
         new findings (see :mod:`cardguard.plans.incremental`); their rows
         are built side by side and appended one run at a time.  Literal runs
-        compare with the run date, so every run rescans everything, and each
-        run's legacy duplicate check sees the previous runs' appends.
+        compare with the run date; their rows are found for all runs in one pass, and
+        each run's legacy duplicate check sees the previous runs' appends.
         """
         path = f"{self.root}/{'report_literal' if literal_mode else 'report'}"
         dates = list(dates)
         if literal_mode:
-            batches = (self.literal_batch(d) for d in dates)
+            batches = iter(self.literal_batches(dates, incremental))
         else:
             batches = iter(self.documented_batches(dates, incremental))
         exists = False

@@ -150,6 +150,15 @@ def test_literal_appends_equal_a_plain_python_replay(spark, small):
     assert rows(got) == normalized(stored)
 
 
+def test_literal_runs_add_the_same_rows_without_judging_all_operations_each(spark, odd, monkeypatch):
+    dates = jobs.pending_dates(spark, odd)
+    runs = ReportRuns(Warehouse(BankTables(spark, odd)))
+    full = rows(runs.run(dates, literal_mode=True, incremental=False))
+    monkeypatch.setattr(runs, "literal_batch", None)
+    runs.root = new_work_dir(spark, "test-literal-runs")
+    assert rows(runs.run(dates, literal_mode=True)) == full
+
+
 def test_report_comparison_parses_the_lines_once(spark, small):
     """Both reports read stored operations; neither goes back to the delivered lines."""
     assert not [f for f in jobs.fraud_report_diff(spark, small).inputFiles() if "txn_feed" in f]
