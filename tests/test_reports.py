@@ -10,7 +10,7 @@ from cardguard import jobs
 from cardguard.operators import scd
 from cardguard.operators.sequences import find_hot_keys
 from cardguard.plans import incremental, rules
-from cardguard.plans.findings import find_hits
+from cardguard.plans.findings import card_holders, find_hits
 from cardguard.plans.incremental import due_operations
 from cardguard.plans.pipeline import DeliveryPipeline
 from cardguard.plans.report import ReportRuns
@@ -105,6 +105,15 @@ def test_hits_are_the_same_with_hot_cards(spark, small):
     assert sorted(map(str, found.collect())) == sorted(map(str, jobs.fraud_report_hits(wh).collect()))
 
 
+def test_stored_holders_serve_later_searches(spark, small):
+    wh = jobs.warehouse(spark, small)
+    hist = {s.entity: wh.history(s) for s in DIMENSIONS}
+    ensure_checkpoint_dir(spark)
+    holders = card_holders(hist, wh.blacklist_current).checkpoint()
+    found = find_hits(wh.facts, {"terminal": hist["terminal"]}, None, holders=holders)  # needs no other history
+    assert sorted(map(str, found.collect())) == sorted(map(str, jobs.fraud_report_hits(wh).collect()))
+
+
 @pytest.mark.parametrize("tables", ["small", "odd"])
 def test_hits_equal_the_rules_over_all_enriched_operations(spark, tables, request):
     wh = jobs.warehouse(spark, request.getfixturevalue(tables))
